@@ -104,25 +104,25 @@ def frame_features_five(spark, root):
     return frame_vectors(spark, root, FIVE)
 
 
-def banner_frame_vectors(spark, root, codes=FIVE, extractor=None) -> DataFrame:
+def banner_frame_vectors(spark, root, codes=FIVE, extractor=None, campaigns=None) -> DataFrame:
     """(monthly_campaign_id, banner_name, features) for every usable frame of every banner.
 
-    Features are computed once per image and joined to the keys of the
-    inventory, so a root shared by two campaigns does not extract twice.
+    Frames are placed under the campaigns' roots where they are read (the
+    roots are broadcast), so only the selected campaigns' frames reach the
+    feature pass and no image is shuffled; afterwards only vectors move.
     """
     t = Tables(spark, root)
     extractor = extractor or visual.feature_extractor(codes)
-    keys = images.frame_keys(t.banner_frames, t.campaigns)
-    # Filter with per-row tests only, so image bytes are never shuffled; the
-    # join then moves feature vectors.
-    candidates = t.banner_frames.filter(images.frame_candidate())
-    vectors = visual.extract_features(candidates, ["origin"], extractor)
-    return keys.join(vectors, "origin").select(*pooling.BANNER_KEY, "features")
+    chosen = t.campaigns if campaigns is None else campaigns
+    frames = images.banner_frames_of(t.banner_frames, chosen)
+    vectors = visual.extract_features(frames, [*pooling.BANNER_KEY, "path"], extractor)
+    return vectors.select(*pooling.BANNER_KEY, "features")
 
 
-def banner_features(spark, root, method: str = "mean", codes=FIVE) -> DataFrame:
+def banner_features(spark, root, method: str = "mean", codes=FIVE, campaigns=None) -> DataFrame:
     pooling.validate_pooling(method)
-    return pooling.pool(banner_frame_vectors(spark, root, codes), len(codes), method)
+    vectors = banner_frame_vectors(spark, root, codes, campaigns=campaigns)
+    return pooling.pool(vectors, len(codes), method)
 
 
 def banner_features_mean(spark, root):

@@ -17,6 +17,9 @@ from adlens.functions.pixels import VALID_CHANNELS
 
 FRAME_SUFFIX = ".jpg"
 IMAGE_COLUMNS = ("height", "width", "n_channels", "data")
+# Campaign roots are broadcast to the image scan when there are at most this
+# many (about 100 bytes each); beyond it the planner chooses the join.
+MAX_BROADCAST_ROOTS = 500_000
 
 
 def decodable() -> Column:
@@ -59,7 +62,12 @@ def place_images(
         *carry,
     )
     candidates = with_path.withColumn("root", F.explode(folder_prefixes(F.col("path"))))
-    placed = candidates.join(campaign_roots(campaigns), "root")
+    roots = campaign_roots(campaigns)
+    if roots.count() <= MAX_BROADCAST_ROOTS:
+        # A proven-small side: images are joined where they are read, so their
+        # bytes are never shuffled.
+        roots = F.broadcast(roots)
+    placed = candidates.join(roots, "root")
     rest = F.expr("substring(path, length(root) + 1)")
     banner = F.when(F.locate("/", rest) > 0, F.substring_index(rest, "/", 1))
     status = (
