@@ -138,6 +138,7 @@ def embed(
     are flattened and checked to have ``output_size`` values.
     """
     from pyspark.ml.functions import predict_batch_udf
+    from pyspark.sql.types import ArrayType, DoubleType
 
     def load():
         model = make_model()
@@ -153,7 +154,7 @@ def embed(
 
     udf = predict_batch_udf(
         load,
-        return_type="array<double>",
+        return_type=ArrayType(DoubleType()),
         batch_size=batch_size,
         input_tensor_shapes=[[input_size * input_size * 3]],
     )
