@@ -230,15 +230,20 @@ def train_model(
     dims = validate_dimensions(dims)
     pixels.validate_codes(FEATURES)
     data = Inputs(spark, root).training_set(dims) if data is None else data
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
-    n = data.count()
-    if n == 0:
-        data.unpersist()
-        return None, 0, None
-    values = training.DimensionValues.from_training(data, dims)
-    pipeline = modeling.fit(data, values, len(FEATURES), modeling.random_forest(0, TREES))
-    r2 = modeling.r2_score(pipeline.transform(data))
-    data.unpersist()
+    base = data.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n = base.count()
+        if n == 0:
+            return None, 0, None
+        data = modeling.ready_for_fitting(base, n)
+        try:
+            values = training.DimensionValues.from_training(data, dims)
+            pipeline = modeling.fit(data, values, len(FEATURES), modeling.random_forest(0, TREES))
+            r2 = modeling.r2_score(pipeline.transform(data))
+        finally:
+            data.unpersist()
+    finally:
+        base.unpersist()
     model = CtrModel(model_name(dims), pipeline, list(FEATURES), POOLING, values)
     save_model(spark, model, model_root)
     return model, n, r2
@@ -258,15 +263,18 @@ def train_routed(spark, root, model_root: str) -> list[tuple[str, list[str], int
     """Train and save one model per routed dimension set, sharing the banner features."""
     inputs = Inputs(spark, root)
     linked = inputs.linked_features().persist(StorageLevel.MEMORY_AND_DISK)
-    out = []
+
+    def train(dims):
+        data = inputs.training_set(dims, linked=linked)
+        model, n, _ = train_model(spark, root, dims, model_root, data)
+        return (model_name(dims), list(dims), n, model is not None)
+
     try:
-        for dims in ROUTED_DIMENSION_SETS:
-            data = inputs.training_set(dims, linked=linked)
-            model, n, _ = train_model(spark, root, dims, model_root, data)
-            out.append((model_name(dims), list(dims), n, model is not None))
+        return modeling.run_concurrently(
+            [(lambda d=dims: train(d)) for dims in ROUTED_DIMENSION_SETS]
+        )
     finally:
         linked.unpersist()
-    return out
 
 
 def train_routed_models(spark, root, model_root: str | None = None):
@@ -280,7 +288,11 @@ def train_routed_models(spark, root, model_root: str | None = None):
 def score_images(model: CtrModel, creative_vectors: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Every scenario of ``model`` for every row of ``creative_vectors`` (with ``features``)."""
     n = len(model.features)
-    spread = creative_vectors.select(
+    # Each row fans out into every scenario (thousands of rows), so rows are
+    # spread over the shuffle partitions before the fan-out; otherwise the
+    # few tasks that extracted the features would score every scenario.
+    parts = int(creative_vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = creative_vectors.repartition(parts, *keep).select(
         *keep, *[F.get("features", i).alias(f"feature{i}") for i in range(n)]
     )
     grid = training.scenario_grid(spread, model.values)
