@@ -12,8 +12,11 @@ Each line gets exactly one status:
                           ``unknown_device``.
 
 The three lookups join on (stamp, id), so a line is always decoded with the
-names of its own stamp.  AQE broadcasts the lookups when they are small and
-splits skewed (stamp, id) partitions otherwise.
+names of its own stamp.  Each lookup's size is measured first (a small job
+over the lookup files): one that fits the session's broadcast threshold is
+broadcast, so the feed lines are decoded where they are read and never
+shuffled; a larger one is a shuffle join, whose skewed (stamp, id)
+partitions AQE splits.
 """
 
 from __future__ import annotations
@@ -59,15 +62,47 @@ def complete_stamps(match_lines: DataFrame) -> DataFrame:
     )
 
 
+# Bytes a lookup row takes besides its name, for the size estimate.
+LOOKUP_ROW_OVERHEAD = 48
+
+
+def broadcast_threshold(spark) -> int:
+    """The session's broadcast limit in bytes (negative: never broadcast)."""
+    text = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
+    return int(text.strip().lower().removesuffix("b"))
+
+
+def lookup_sizes(lookups: DataFrame, stamps: DataFrame) -> dict[str, int]:
+    """Estimated bytes of each lookup kind and of the stamp table, in one small job."""
+    per_kind = lookups.groupBy("kind").agg(
+        F.sum(F.coalesce(F.octet_length("value"), F.lit(0)) + LOOKUP_ROW_OVERHEAD).alias("bytes")
+    )
+    per_stamp = stamps.select(
+        F.lit("stamps").alias("kind"), (F.octet_length("stamp") + LOOKUP_ROW_OVERHEAD).alias("b")
+    ).groupBy("kind").agg(F.sum("b").alias("bytes"))
+    return {r["kind"]: int(r["bytes"]) for r in per_kind.unionByName(per_stamp).collect()}
+
+
 def classify_lines(feed_lines: DataFrame, match_lines: DataFrame) -> DataFrame:
     """Every feed line, decoded as far as it goes, with its ``status``."""
     lookups = lk.build_lookups(match_lines)
+    stamps = complete_stamps(match_lines)
+    limit = broadcast_threshold(feed_lines.sparkSession)
+    sizes = lookup_sizes(lookups, stamps) if limit >= 0 else {}
+
+    def sized(side: DataFrame, name: str) -> DataFrame:
+        # Broadcast only a side measured to fit the threshold.
+        return F.broadcast(side) if name in sizes and sizes[name] <= limit else side
+
+    def side(kind: str, key: str, value: str) -> DataFrame:
+        return sized(lk.kind_lookup(lookups, kind, key, value), kind)
+
     parsed = parse_feed_lines(feed_lines, keep_line=True)
     joined = (
-        parsed.join(complete_stamps(match_lines), "stamp", "left")
-        .join(lk.kind_lookup(lookups, "ad", "ad_id", "ad_name"), ["stamp", "ad_id"], "left")
-        .join(lk.kind_lookup(lookups, "site", "site_id", "publisher"), ["stamp", "site_id"], "left")
-        .join(lk.kind_lookup(lookups, "os", "os_id", "os"), ["stamp", "os_id"], "left")
+        parsed.join(sized(stamps, "stamps"), "stamp", "left")
+        .join(side("ad", "ad_id", "ad_name"), ["stamp", "ad_id"], "left")
+        .join(side("site", "site_id", "publisher"), ["stamp", "site_id"], "left")
+        .join(side("os", "os_id", "os"), ["stamp", "os_id"], "left")
     )
     with_derived = joined.select(
         "*",

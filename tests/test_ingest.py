@@ -205,6 +205,26 @@ def test_feed_rejects_and_partition_of_lines(spark, decoded):
     assert statuses["valid"] > 0
 
 
+def test_shuffle_joins_decode_like_broadcast_joins(spark, decoded):
+    """With broadcasting switched off the lookups are shuffle joins; rows must not change."""
+    root, expected = decoded
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        events = normalized_rows(tuple(r) for r in ingest.decode_feed_events(spark, root).collect())
+        rejects = normalized_rows(tuple(r) for r in ingest.feed_rejects(spark, root).collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert events == normalized_rows(
+        (k[0], k[1], v["ad"], v["pub"], v["os"], v["device"], v["date"], v["hour"], v["click"])
+        for k, v in expected.items() if v["status"] == "valid"
+    )
+    assert rejects == normalized_rows(
+        (k[0], k[1], v["status"], v["line"])
+        for k, v in expected.items() if v["status"] not in ("valid", "filtered")
+    )
+
+
 def test_unmapped_os_names(spark, decoded):
     root, expected = decoded
     counts = collections.defaultdict(lambda: [0, set()])
