@@ -45,11 +45,17 @@ def attribute_rule(vocabulary: NameVocabulary = DEFAULT_VOCABULARY) -> MatchRule
     return MatchRule(keys, keys)
 
 
-def link_ads(ads: DataFrame, banners: DataFrame, rule: MatchRule | None = None) -> DataFrame:
-    """First matching banner of each ad: (ad_name, banner_name, monthly_campaign_id).
-
-    ``ads`` has ``ad_name``; ``banners`` has ``monthly_campaign_id`` and
-    ``banner_name``.  Unmatched ads give no row.
+def link_ads(
+    ads: DataFrame,
+    banners: DataFrame,
+    rule: MatchRule | None = None,
+    carry: Sequence[str] = (),
+) -> DataFrame:
+    """First matching banner of each ad: (ad_name, banner_name, monthly_campaign_id, *carry).
+
+    ``ads`` has ``ad_name``; ``banners`` has ``monthly_campaign_id``,
+    ``banner_name`` (unique together) and the ``carry`` columns, which travel
+    with the chosen banner.  Unmatched ads give no row.
     """
     rule = rule or attribute_rule()
     ad_keys = list(rule.ad_keys(F.col("ad_name")))
@@ -63,13 +69,13 @@ def link_ads(ads: DataFrame, banners: DataFrame, rule: MatchRule | None = None)
     first_banner = (
         banners.select(
             *[k.alias(n) for k, n in zip(banner_keys, names)],
-            F.struct("banner_name", "monthly_campaign_id").alias("b"),
+            F.struct("banner_name", "monthly_campaign_id", *carry).alias("b"),
         )
         .groupBy(*names)
         .agg(F.min("b").alias("b"))
     )
     return keyed_ads.join(first_banner, names).select(
-        "ad_name", "b.banner_name", "b.monthly_campaign_id"
+        "ad_name", "b.banner_name", "b.monthly_campaign_id", *[f"b.{c}" for c in carry]
     )
 
 

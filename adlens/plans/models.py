@@ -75,10 +75,16 @@ class Inputs:
         )
 
     def linked_features(self, codes=FEATURES) -> DataFrame:
-        """ad_name -> its banner and that banner's pooled features."""
-        return self.matches().join(
-            self.banner_features(codes), ["monthly_campaign_id", "banner_name"]
-        )
+        """ad_name -> its banner and that banner's pooled features.
+
+        The banners offered to matching are the pooled ones (a banner is
+        pooled exactly when it has a usable frame) and carry their features
+        through the match, so image bytes are read once, by the feature pass.
+        """
+        features = self.banner_features(codes)
+        ads = self.exposures.select("ad_name").distinct()
+        carry = [c for c in features.columns if c not in ("monthly_campaign_id", "banner_name")]
+        return matching.link_ads(ads, features, self.rule, carry=carry)
 
     def training_set(
         self,

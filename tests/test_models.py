@@ -73,6 +73,23 @@ def test_training_set_rows(spark, root):
     ctr_rows = ctr_plans.ctr_by_hour_publisher_device(spark, root)
     assert data.count() == ctr_rows.filter(F.col("ad_name").isin(list(linked))).count()
 
+    # The same rows composed on the driver from the separately tested parts.
+    banner_of = {
+        r.ad_name: (r.monthly_campaign_id, r.banner_name)
+        for r in plans.match_ads_to_banners(spark, root).collect()
+    }
+    features = {
+        (r.monthly_campaign_id, r.banner_name): tuple(r)[2:]
+        for r in plans.Inputs(spark, root).banner_features().collect()
+    }
+    want = [
+        (banner_of[r.ad_name][1], *features[banner_of[r.ad_name]],
+         r.event_hour, r.publisher, r.device, r.ctr)
+        for r in ctr_rows.collect()
+        if r.ad_name in banner_of
+    ]
+    assert normalized_rows(tuple(r) for r in data.collect()) == normalized_rows(want)
+
 
 def test_grouped_folds_example(spark):
     rows = [(f"b{n}", 0.0, 0.0, 0.0, 0.0, 0.0, 1, "p", "d", 0.1) for n, k in zip(range(5), (5, 4, 3, 2, 1)) for _ in range(k)]
