@@ -22,7 +22,7 @@ from adlens.plans import images as image_plans
 from adlens.plans.ctr import AUTOMOBILE, MIN_IMPRESSIONS
 from adlens.session import new_run_folder
 from adlens.sources import images
-from adlens.sources.models import CtrModel, load_model, model_name, save_model
+from adlens.sources.models import MODEL_SUFFIX, CtrModel, load_model, model_name, save_model
 from adlens.sources.tables import Tables
 
 TRAINING_DIMENSIONS = ("event_hour", "publisher", "device")
@@ -157,26 +157,26 @@ def grouped_folds(spark, root):
 
 
 def dimension_values(spark, root):
-    data = ctr_training_set(spark, root)
-    return training.DimensionValues.from_training(data, TRAINING_DIMENSIONS).to_frame(spark)
+    return _dimension_values(spark, root).to_frame(spark)
+
+
+def _dimension_values(spark, root) -> training.DimensionValues:
+    return training.DimensionValues.from_training(ctr_training_set(spark, root), TRAINING_DIMENSIONS)
 
 
 def one_hot_design_matrix(spark, root):
-    data = _persisted_training(spark, root)
-    values = training.DimensionValues.from_training(data, TRAINING_DIMENSIONS)
-    return modeling.design_matrix(data, values, len(FEATURES))
+    values = _dimension_values(spark, root)
+    return modeling.design_matrix(ctr_training_set(spark, root), values, len(FEATURES))
 
 
 def decode_one_hot(spark, root):
-    data = _persisted_training(spark, root)
-    values = training.DimensionValues.from_training(data, TRAINING_DIMENSIONS)
-    matrix = modeling.design_matrix(data, values, len(FEATURES))
+    values = _dimension_values(spark, root)
+    matrix = modeling.design_matrix(ctr_training_set(spark, root), values, len(FEATURES))
     return modeling.decode_design(matrix, values, len(FEATURES))
 
 
 def scenario_grid(spark, root):
-    data = ctr_training_set(spark, root)
-    values = training.DimensionValues.from_training(data, TRAINING_DIMENSIONS)
+    values = _dimension_values(spark, root)
     return training.scenario_grid(spark.range(1).drop("id"), values)
 
 
@@ -184,8 +184,8 @@ def scenario_grid(spark, root):
 # Cross-validation and fitting.
 
 
-def _evaluate(spark, root, make_regressor=modeling.random_forest) -> DataFrame:
-    data = _persisted_training(spark, root)
+def _cross_validation(spark, data: DataFrame, make_regressor=modeling.random_forest) -> DataFrame:
+    """Fold scores of ``make_regressor`` on a persisted training set, as a small frame."""
     values = training.DimensionValues.from_training(data, TRAINING_DIMENSIONS)
     folds = training.grouped_folds(data, N_SPLITS)
     rows = modeling.cross_validate(
@@ -196,6 +196,14 @@ def _evaluate(spark, root, make_regressor=modeling.random_forest) -> DataFrame:
     )
 
 
+def _evaluate(spark, root, make_regressor=modeling.random_forest) -> DataFrame:
+    data = _persisted_training(spark, root)
+    try:
+        return _cross_validation(spark, data, make_regressor)
+    finally:
+        data.unpersist()
+
+
 def evaluate_ctr_model(spark, root):
     return _evaluate(spark, root)
 
@@ -220,9 +228,39 @@ def gradient_boosting(seed: int = 0):
     )
 
 
-def custom_estimator(spark, root):
-    """Cross-validation summary with a caller-chosen regressor (gradient-boosted trees)."""
-    return cv_summary(_evaluate(spark, root, gradient_boosting))
+GRADIENT_BOOSTING = "gbtregressor"
+
+
+def custom_estimator(spark, root, model_root: str | None = None):
+    """Cross-validate, then fit and save, the CTR model with a caller-chosen regressor.
+
+    The example regressor is gradient-boosted trees.  One row: the saved
+    model's name, the cross-validation summary, the training rows and the
+    final model's in-sample R-squared.
+    """
+    model_root = model_root or new_run_folder(spark, "models")
+    data = _persisted_training(spark, root)
+    try:
+        summary = cv_summary(_cross_validation(spark, data, gradient_boosting)).first()
+        _, n, r2 = train_model(
+            spark, root, TRAINING_DIMENSIONS, model_root, data, gradient_boosting, GRADIENT_BOOSTING
+        )
+    finally:
+        data.unpersist()
+    return spark.createDataFrame(
+        [
+            (
+                model_name(TRAINING_DIMENSIONS, GRADIENT_BOOSTING),
+                summary["fits"],
+                summary["mean_r2"],
+                summary["std_r2"],
+                n,
+                r2,
+            )
+        ],
+        "model_name string, fits bigint, mean_r2 double, std_r2 double, "
+        "training_rows bigint, train_r2 double",
+    )
 
 
 def train_model(
@@ -231,8 +269,14 @@ def train_model(
     dims: Sequence[str],
     model_root: str,
     data: DataFrame | None = None,
+    make_regressor=None,
+    estimator: str = MODEL_SUFFIX,
 ) -> tuple[CtrModel | None, int, float | None]:
-    """Fit and save the model for ``dims``; (model, training rows, in-sample R2)."""
+    """Fit and save the model for ``dims``; (model, training rows, in-sample R2).
+
+    ``make_regressor`` maps a seed to an MLlib regressor (default: the
+    random forest of ``TREES`` trees); ``estimator`` ends the model's name.
+    """
     dims = validate_dimensions(dims)
     pixels.validate_codes(FEATURES)
     data = Inputs(spark, root).training_set(dims) if data is None else data
@@ -244,13 +288,14 @@ def train_model(
         data = modeling.ready_for_fitting(base, n)
         try:
             values = training.DimensionValues.from_training(data, dims)
-            pipeline = modeling.fit(data, values, len(FEATURES), modeling.random_forest(0, TREES))
+            regressor = make_regressor(0) if make_regressor else modeling.random_forest(0, TREES)
+            pipeline = modeling.fit(data, values, len(FEATURES), regressor)
             r2 = modeling.r2_score(pipeline.transform(data))
         finally:
             data.unpersist()
     finally:
         base.unpersist()
-    model = CtrModel(model_name(dims), pipeline, list(FEATURES), POOLING, values)
+    model = CtrModel(model_name(dims, estimator), pipeline, list(FEATURES), POOLING, values)
     save_model(spark, model, model_root)
     return model, n, r2
 
