@@ -72,10 +72,14 @@ def broadcast_threshold(spark) -> int:
     return int(text.strip().lower().removesuffix("b"))
 
 
-def lookup_sizes(lookups: DataFrame, stamps: DataFrame) -> dict[str, int]:
-    """Estimated bytes of each lookup kind and of the stamp table, in one small job."""
-    per_kind = lookups.groupBy("kind").agg(
-        F.sum(F.coalesce(F.octet_length("value"), F.lit(0)) + LOOKUP_ROW_OVERHEAD).alias("bytes")
+def lookup_sizes(match_lines: DataFrame, stamps: DataFrame) -> dict[str, int]:
+    """Bytes of each lookup kind and of the stamp table, bounded from above, in one small job.
+
+    A lookup holds at most one entry per line of its chosen files, and an
+    entry's name is part of its line, so line bytes bound the lookup's size.
+    """
+    per_kind = lk.chosen_lines(match_lines).groupBy("kind").agg(
+        F.sum(F.octet_length("line") + LOOKUP_ROW_OVERHEAD).alias("bytes")
     )
     per_stamp = stamps.select(
         F.lit("stamps").alias("kind"), (F.octet_length("stamp") + LOOKUP_ROW_OVERHEAD).alias("b")
@@ -88,7 +92,7 @@ def classify_lines(feed_lines: DataFrame, match_lines: DataFrame) -> DataFrame:
     lookups = lk.build_lookups(match_lines)
     stamps = complete_stamps(match_lines)
     limit = broadcast_threshold(feed_lines.sparkSession)
-    sizes = lookup_sizes(lookups, stamps) if limit >= 0 else {}
+    sizes = lookup_sizes(match_lines, stamps) if limit >= 0 else {}
 
     def sized(side: DataFrame, name: str) -> DataFrame:
         # Broadcast only a side measured to fit the threshold.

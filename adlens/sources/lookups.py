@@ -74,13 +74,28 @@ def stamp_kinds(match_lines: DataFrame) -> DataFrame:
     )
 
 
-def lookup_entries(match_lines: DataFrame) -> DataFrame:
+def tagged_lines(match_lines: DataFrame) -> DataFrame:
+    """Lines of match files of a known kind, each with its file's stamp and kind."""
+    return match_lines.select(
+        "*",
+        stamp_of(F.col("file_name")).alias("stamp"),
+        kind_of(F.col("file_name")).alias("kind"),
+    ).filter(F.col("kind").isNotNull())
+
+
+def chosen_lines(match_lines: DataFrame) -> DataFrame:
+    """Tagged lines of the files used for decoding (one file per stamp and kind)."""
+    chosen = file_choice(match_lines).select("file_name")
+    return tagged_lines(match_lines).join(chosen, "file_name", "left_semi")
+
+
+def lookup_entries(match_lines: DataFrame, lines: DataFrame | None = None) -> DataFrame:
     """Data lines of every candidate file as (file_name, stamp, kind, line_no, key_id, value).
 
+    ``lines`` restricts the files read (tagged lines, such as ``chosen_lines``).
     Keys that are not plain integers are dropped; an empty value is null.
     """
-    files = candidate_files(match_lines)
-    lines = match_lines.join(files, "file_name")
+    lines = tagged_lines(match_lines) if lines is None else lines
     headers = lines.filter(F.col("line_no") == 1).select(
         "file_name",
         F.array_position(split_plain(F.col("line")), _header_name(F.col("kind"), 1)).alias(
@@ -117,10 +132,8 @@ def _last_value() -> Column:
 
 def build_lookups(match_lines: DataFrame) -> DataFrame:
     """One current value per (stamp, kind, key_id), from the chosen file of the stamp."""
-    chosen = file_choice(match_lines).select("file_name")
     return (
-        lookup_entries(match_lines)
-        .join(chosen, "file_name", "left_semi")
+        lookup_entries(match_lines, chosen_lines(match_lines))
         .groupBy("stamp", "kind", "key_id", "file_name")
         .agg(_last_value().alias("value"))
         .select("stamp", "kind", "key_id", "value", "file_name")
