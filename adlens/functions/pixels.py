@@ -134,27 +134,26 @@ def _runs(mask: np.ndarray):
     return start_row, start, end
 
 
-def _overlap_edges(row, start, end, first_of_row, pairs):
-    """Edges between runs of paired rows that share at least one column."""
-    left, right = [], []
-    for a, b in pairs:
-        a0, a1 = first_of_row[a], first_of_row[a + 1]
-        b0, b1 = first_of_row[b], first_of_row[b + 1]
-        if a0 == a1 or b0 == b1:
-            continue
-        bs, be = start[b0:b1], end[b0:b1]
-        lo = np.searchsorted(be, start[a0:a1], side="right")
-        hi = np.searchsorted(bs, end[a0:a1], side="left")
-        count = np.maximum(hi - lo, 0)
-        total = int(count.sum())
-        if total == 0:
-            continue
-        offsets = np.repeat(np.cumsum(count) - count, count)
-        left.append(np.repeat(np.arange(a0, a1), count))
-        right.append(np.arange(total) - offsets + np.repeat(lo, count) + b0)
-    if not left:
+def _overlap_edges(row, start, end, width, partner):
+    """Edges from each run to the runs of row ``partner[its row]`` that share a column.
+
+    Runs are keyed by (row, column) in one sorted order, so the overlapping
+    runs of every run are found by two binary searches over all rows at once.
+    ``partner`` holds -1 for rows without a partner.
+    """
+    stride = width + 2
+    a = np.nonzero(partner[row] >= 0)[0]
+    if len(a) == 0:
         return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
-    return np.concatenate(left), np.concatenate(right)
+    target = partner[row[a]].astype(np.int64) * stride
+    lo = np.searchsorted(row * stride + end, target + start[a], side="right")
+    hi = np.searchsorted(row * stride + start, target + end[a], side="left")
+    count = np.maximum(hi - lo, 0)
+    total = int(count.sum())
+    offsets = np.repeat(np.cumsum(count) - count, count)
+    left = np.repeat(a, count)
+    right = np.arange(total) - offsets + np.repeat(lo, count)
+    return left, right
 
 
 def _merge(n: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -183,16 +182,22 @@ def component_sizes(mask: np.ndarray) -> np.ndarray:
     if mask.ndim == 3:
         depth, height, width = mask.shape
         flat = mask.reshape(depth * height, width)
-        pairs = [(d * height + y, d * height + y + 1) for d in range(depth) for y in range(height - 1)]
-        pairs += [(d * height + y, (d + 1) * height + y) for d in range(depth - 1) for y in range(height)]
+        index = np.arange(depth * height)
+        # Next row in the same slice, and the same row in the next slice.
+        partners = [
+            np.where(index % height < height - 1, index + 1, -1),
+            np.where(index < (depth - 1) * height, index + height, -1),
+        ]
     else:
         flat = mask
-        pairs = [(y, y + 1) for y in range(mask.shape[0] - 1)]
+        index = np.arange(mask.shape[0])
+        partners = [np.where(index < mask.shape[0] - 1, index + 1, -1)]
     row, start, end = _runs(flat)
     if len(row) == 0:
         return np.zeros(0, dtype=np.int64)
-    first_of_row = np.searchsorted(row, np.arange(flat.shape[0] + 1))
-    left, right = _overlap_edges(row, start, end, first_of_row, pairs)
+    edges = [_overlap_edges(row, start, end, flat.shape[1], p) for p in partners]
+    left = np.concatenate([e[0] for e in edges])
+    right = np.concatenate([e[1] for e in edges])
     labels = _merge(len(row), left, right)
     return np.bincount(labels, weights=end - start).astype(np.int64)[np.unique(labels)]
 

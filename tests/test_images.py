@@ -175,6 +175,40 @@ def test_components_on_random_masks():
         assert sum(sizes) == int(mask.sum())
 
 
+def flood_fill_sizes(mask):
+    """Sizes of the face-connected components of a 2-D or 3-D mask, by breadth-first search."""
+    seen = np.zeros(mask.shape, dtype=bool)
+    steps = [tuple(d if i == axis else 0 for i in range(mask.ndim))
+             for axis in range(mask.ndim) for d in (-1, 1)]
+    sizes = []
+    for start in zip(*np.nonzero(mask)):
+        if seen[start]:
+            continue
+        seen[start] = True
+        queue, size = [start], 0
+        while queue:
+            cell = queue.pop()
+            size += 1
+            for step in steps:
+                nxt = tuple(c + d for c, d in zip(cell, step))
+                if all(0 <= c < n for c, n in zip(nxt, mask.shape)) and mask[nxt] and not seen[nxt]:
+                    seen[nxt] = True
+                    queue.append(nxt)
+        sizes.append(size)
+    return sorted(sizes)
+
+
+@pytest.mark.parametrize(
+    "shape", [(13, 17), (1, 9), (9, 1), (3, 11, 7), (1, 6, 6), (4, 1, 5), (2, 2, 1)]
+)
+def test_component_sizes_match_flood_fill(shape):
+    rng = np.random.default_rng(len(shape) * 100 + shape[0])
+    masks = [np.zeros(shape, dtype=bool), np.ones(shape, dtype=bool)]
+    masks += [rng.random(shape) < p for p in (0.2, 0.5, 0.7) for _ in range(5)]
+    for mask in masks:
+        assert sorted(pixels.component_sizes(mask).tolist()) == flood_fill_sizes(mask)
+
+
 def test_approx_glc_within_bounds(spark, frames):
     root, _ = frames
     exact = {r.origin: r.glc for r in plans.frame_glc(spark, root).collect()}
