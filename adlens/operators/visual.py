@@ -1,7 +1,7 @@
 """Visual features of image tables, computed in one Arrow pass per partition.
 
 Images are never exploded into pixel rows: each task receives Arrow batches
-of whole images (bounded by ``spark.sql.execution.arrow.maxRecordsPerBatch``)
+of whole images (bounded in bytes by ``spark.sql.execution.arrow.maxBytesPerBatch``)
 and computes every requested feature with NumPy, sharing intermediate planes
 (gray, color cube) between features.  Only key columns and the resulting
 vectors leave the task, so later shuffles move feature vectors, not pixels.

@@ -16,13 +16,14 @@ from pyspark.sql import SparkSession
 WORK_ROOT_CONF = "spark.adlens.workRoot"
 
 # Settings the jobs are designed for.  Image jobs move whole frames through
-# Arrow, so batches are kept small; AQE picks join strategies and splits
-# skewed partitions at run time.
+# Arrow; Spark closes a batch at whichever comes first of the record and byte
+# limits, so the byte limit bounds a Python worker's memory whatever the image
+# sizes.  AQE picks join strategies and splits skewed partitions at run time.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "64",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "64m",
     "spark.sql.session.timeZone": "UTC",
 }
 
