@@ -3,9 +3,9 @@
 * ``start_hourly_ctr`` keeps running impressions, clicks and CTR per ad and
   hour of day.  Totals live in Spark's checkpointed state store; each
   micro-batch's changed totals replace the same keys of a result table that is
-  hash-bucketed by key, rewriting only the buckets the batch touched.  A
-  replayed batch writes the same totals again, so a restart neither loses nor
-  double-counts rows.
+  hash-bucketed by key, rewriting only the buckets the batch touched, by way
+  of a staged copy named by the batch id.  A replayed batch writes the same
+  buckets again, so a restart neither loses nor double-counts rows.
 * ``start_daily_ctr`` emits per-day CTR windows once the watermark (latest
   event time minus the lateness allowance) passes the end of the day; rows
   arriving later than that are dropped.  Output goes to a file sink, whose
@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from adlens.session import ensure_checkpoint_dir
 from adlens.sources.catalog import path_exists
 from adlens.sources.tables import SCHEMAS
 
@@ -34,31 +33,51 @@ def exposure_stream(spark: SparkSession, source_dir: str, files_per_batch: int |
     return reader.parquet(source_dir)
 
 
+def _remove_own_folder(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
 def upsert_by_key(
-    updates: DataFrame, table_dir: str, keys: Sequence[str], buckets: int = RESULT_BUCKETS
+    updates: DataFrame,
+    table_dir: str,
+    keys: Sequence[str],
+    batch_id: int,
+    buckets: int = RESULT_BUCKETS,
 ) -> None:
-    """Replace the rows of ``keys`` present in ``updates``; rewrite only touched buckets."""
+    """Replace the rows of ``keys`` present in ``updates``; rewrite only touched buckets.
+
+    The merged buckets are first written whole to ``_staging/batch=<id>``
+    beside the table (Spark's readers skip folders starting with ``_``), then
+    copied over the table's buckets.  Spark replaces a bucket by deleting it
+    and renaming the new one in, so a crash can leave a bucket missing; the
+    replayed batch then finds its staged buckets complete and copies them
+    again instead of merging with what is left.
+    """
     spark = updates.sparkSession
     keys = list(keys)
-    bucketed = updates.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)))
     writer_options = {"partitionOverwriteMode": "dynamic"}
-    if not path_exists(spark, table_dir):
-        bucketed.write.mode("overwrite").options(**writer_options).partitionBy("_bucket").parquet(
-            table_dir
-        )
-        return
-    ensure_checkpoint_dir(spark)
-    touched = bucketed.select("_bucket").distinct()
-    existing = spark.read.parquet(table_dir).join(touched, "_bucket", "left_semi")
-    changed = bucketed.select(*keys)
-    kept = existing.join(
-        changed, [existing[k].eqNullSafe(changed[k]) for k in keys], "left_anti"
-    )
-    # Checkpoint so the rewrite no longer reads the files it replaces.
-    merged = kept.unionByName(bucketed).checkpoint(eager=True)
+    staging = f"{table_dir.rstrip('/')}/_staging/batch={batch_id}"
+    staged_now = False
+    if not path_exists(spark, f"{staging}/_SUCCESS"):
+        bucketed = updates.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)))
+        if path_exists(spark, table_dir):
+            touched = bucketed.select("_bucket").distinct()
+            existing = spark.read.parquet(table_dir).join(touched, "_bucket", "left_semi")
+            changed = bucketed.select(*keys)
+            kept = existing.join(
+                changed, [existing[k].eqNullSafe(changed[k]) for k in keys], "left_anti"
+            )
+            bucketed = kept.unionByName(bucketed)
+        bucketed.write.mode("overwrite").parquet(staging)
+        staged_now = True
+    merged = spark.read.parquet(staging)
     merged.write.mode("overwrite").options(**writer_options).partitionBy("_bucket").parquet(
         table_dir
     )
+    if staged_now:
+        _remove_own_folder(spark, staging)
 
 
 def hourly_totals(events: DataFrame) -> DataFrame:
@@ -80,7 +99,7 @@ def start_hourly_ctr(
     totals = hourly_totals(exposure_stream(spark, source_dir, files_per_batch))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(batch, result_dir, ["ad_name", "event_hour"])
+        upsert_by_key(batch, result_dir, ["ad_name", "event_hour"], batch_id)
 
     writer = (
         totals.writeStream.outputMode("update")
