@@ -13,11 +13,12 @@ from adlens.session import new_run_folder
 from adlens.sources import lookups as lk
 from adlens.sources.catalog import Warehouse
 from adlens.sources.feeds import parse_feed_lines as parse_lines
+from adlens.sources.feeds import spread_lines
 from adlens.sources.tables import Tables
 
 
 def parse_feed_lines(spark: SparkSession, root: str) -> DataFrame:
-    return parse_lines(Tables(spark, root).feed_lines)
+    return parse_lines(spread_lines(Tables(spark, root).feed_lines))
 
 
 def build_match_lookups(spark, root):
@@ -47,7 +48,7 @@ def incomplete_feed_stamps(spark, root):
 
 def classified_lines(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return decode.classify_lines(t.feed_lines, t.match_lines)
+    return decode.classify_lines(spread_lines(t.feed_lines), t.match_lines)
 
 
 def decode_feed_events(spark, root):
@@ -84,7 +85,9 @@ def load_campaign_exposures(spark: SparkSession, root: str, warehouse: str | Non
     """
     t = Tables(spark, root)
     target = Warehouse(spark, warehouse or new_run_folder(spark, "warehouse"))
-    return loading.load_feeds(target, t.feed_files, t.feed_lines, t.match_lines, t.exposures)
+    return loading.load_feeds(
+        target, t.feed_files, spread_lines(t.feed_lines), t.match_lines, t.exposures
+    )
 
 
 # ---------------------------------------------------------------------------

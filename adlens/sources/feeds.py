@@ -35,6 +35,24 @@ PARSED_COLUMNS = (
 )
 
 
+def spread_lines(feed_lines: DataFrame) -> DataFrame:
+    """A scanned feed table spread over the session's cores when it has fewer splits.
+
+    A batch held in one large Parquet row group is read by one task, and the
+    field split and lookup joins downstream would run in that task too; a
+    round-robin repartition lets every core take a share.  With many feed
+    files the scan already has at least as many splits as cores, and the
+    lines pass through untouched, without a shuffle.  Pass a plain table
+    scan: counting the splits of a plan with a shuffle would run that shuffle.
+    """
+    if feed_lines.isStreaming:
+        return feed_lines
+    cores = feed_lines.sparkSession.sparkContext.defaultParallelism
+    if feed_lines.rdd.getNumPartitions() >= cores:
+        return feed_lines
+    return feed_lines.repartition(cores)
+
+
 def parse_feed_lines(feed_lines: DataFrame, keep_line: bool = False) -> DataFrame:
     """One row per feed line with its stamp, field count and typed fields.
 
