@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import contamination, pieces, token_counts
+from adlens.llm import contamination, pieces, token_counts, toxicity
 from adlens.sources.tables import read_table
 
 
@@ -65,3 +65,24 @@ def document_token_counts(spark: SparkSession, root: str, limit: int = 512) -> D
         )
         .withColumn("over_limit", F.col("n_tokens") > limit)
     )
+
+
+def _held_out(doc_id: Column) -> Column:
+    return F.crc32(doc_id.cast("string")) % 5 == 0
+
+
+def toxicity_model(spark: SparkSession, root: str) -> toxicity.ToxicityModel:
+    """A model learned from the labelled documents that are not held out for tests."""
+    labels = read_table(spark, root, "labels").where(~_held_out(F.col("doc_id")))
+    texts = read_table(spark, root, "documents").select("doc_id", "text")
+    return toxicity.fit(texts.join(labels.select("doc_id", "toxic"), "doc_id"))
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score of every document, by a model learned from the labelled ones."""
+    score = toxicity_model(spark, root).score(F.col("text"))
+    return (
+        read_table(spark, root, "documents")
+        .select("doc_id", F.coalesce(_held_out(F.col("doc_id")), F.lit(False)).alias("held_out"), score.alias("score"))
+        .withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    )
