@@ -19,19 +19,18 @@ Repeated document ids are told apart by row, so equal rows each get a result.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from adlens.llm.marks import looker, marked
 from adlens.llm.words import NOT_ALPHANUMERIC, WordHasher, row_slices, shingles, text_buffer
 from adlens.session import new_run_folder
 
 SHINGLE_WORDS = 3
-FILTER_BITS = 1 << 22
-_BITMAP_BITS = 8 * 4096  # of one row of Spark's bitmap functions
 
 
 def _hashed(batches, column: int) -> Iterator[tuple]:
@@ -79,34 +78,11 @@ def item_windows(items: DataFrame, window: int) -> DataFrame:
     return items.mapInArrow(cut, schema)
 
 
-def _marked(shingle: DataFrame) -> np.ndarray:
-    """A table of ``FILTER_BITS`` flags: which hashes modulo its size occur in ``shingle``."""
-    slot = F.pmod("shingle", F.lit(FILTER_BITS))
-    rows = (
-        shingle.groupBy(F.bitmap_bucket_number(slot).alias("bucket"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
-        .collect()  # FILTER_BITS / 8 bytes at most
-    )
-    flags = np.zeros(FILTER_BITS + _BITMAP_BITS, dtype=bool)
-    for bucket, bits in rows:
-        # Bucket b > 0 holds the values (b - 1) * 32768 + 1 to b * 32768; bucket 0 holds 0.
-        held = np.unpackbits(np.frombuffer(bytes(bits), np.uint8), bitorder="little")
-        at = (bucket - 1) * _BITMAP_BITS + 1 if bucket > 0 else 0
-        span = held[: FILTER_BITS + _BITMAP_BITS - at] if bucket > 0 else held[:1]
-        flags[at : at + len(span)] |= span.astype(bool)
-    return np.packbits(flags[:FILTER_BITS])
-
-
-def _looker(packed: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
-    flags = np.unpackbits(packed).astype(bool)
-    return lambda marks: np.flatnonzero(flags[marks.view(np.int64) % FILTER_BITS])
-
-
 def _shingle_counts(documents: DataFrame, packed: np.ndarray, widths: list[int]) -> DataFrame:
     """How often each marked shingle occurs in all documents."""
 
     def count(batches):
-        looked = _looker(packed)
+        looked = looker(packed)
         for _, _, _, _, hashes, first in _hashed(batches, 0):
             for width in widths:
                 marks = shingles(hashes, width)
@@ -132,7 +108,7 @@ def _places(documents: DataFrame, packed: np.ndarray, widths: list[int], window:
     )
 
     def find(batches):
-        looked = _looker(packed)
+        looked = looker(packed)
         for part, data, starts, ends, hashes, first in _hashed(batches, 1):
             held: list[list] = [[] for _ in range(part.num_rows)]
             for width in widths:
@@ -185,7 +161,7 @@ def find_contamination(
     windows = spark.read.parquet(f"{folder}/windows")
     widths = [r[0] for r in windows.select("width").distinct().sort("width").collect()]
     every = windows.select("item_id", "phrase", "size", "width", F.posexplode("shingles").alias("offset", "shingle"))
-    counts = _shingle_counts(texts.select("text"), _marked(every.select("shingle")), widths)
+    counts = _shingle_counts(texts.select("text"), marked(every, "shingle"), widths)
     rarest = F.min_by(F.struct("shingle", "offset"), F.struct(F.coalesce("times", F.lit(0)), "shingle", "offset"))
     (
         every.join(counts, "shingle", "left")
@@ -196,7 +172,7 @@ def find_contamination(
     )
     prefixes = spark.read.parquet(f"{folder}/prefixes")
 
-    _places(texts, _marked(prefixes.select("shingle")), widths, window).withColumn(
+    _places(texts, marked(prefixes, "shingle"), widths, window).withColumn(
         "row", F.monotonically_increasing_id()
     ).write.parquet(f"{folder}/places")
     scanned = spark.read.parquet(f"{folder}/places")

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import contamination, pieces, token_counts, toxicity
+from adlens.llm import contamination, near_duplicates, pieces, token_counts, toxicity
 from adlens.sources.tables import read_table
 
 
@@ -86,3 +86,8 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
         .select("doc_id", F.coalesce(_held_out(F.col("doc_id")), F.lit(False)).alias("held_out"), score.alias("score"))
         .withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
     )
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The near-duplicate group of every document, and whether it is the one to keep."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, root, "documents"))
