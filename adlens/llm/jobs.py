@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import contamination, near_duplicates, pieces, token_counts, toxicity
+from adlens.llm import contamination, line_chunks, near_duplicates, pieces, token_counts, toxicity
 from adlens.sources.tables import read_table
 
 
@@ -91,3 +91,9 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """The near-duplicate group of every document, and whether it is the one to keep."""
     return near_duplicates.near_duplicate_groups(read_table(spark, root, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's text without runs of lines that an earlier document or place has."""
+    found = line_chunks.remove_repeated_chunks(read_table(spark, root, "documents"))
+    return found.select("document.doc_id", "document.text", "n_chunks", "n_removed")
