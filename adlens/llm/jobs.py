@@ -96,4 +96,4 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every document's text without runs of lines that an earlier document or place has."""
     found = line_chunks.remove_repeated_chunks(read_table(spark, root, "documents"))
-    return found.select("document.doc_id", "document.text", "n_chunks", "n_removed")
+    return found.select("document.doc_id", "document.text", "n_removed", "emptied")

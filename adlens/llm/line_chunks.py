@@ -51,8 +51,8 @@ def remove_repeated_chunks(
 ) -> DataFrame:
     """Documents without the chunks that occur earlier.
 
-    Returns ``document`` (all columns of the input, its text shortened), ``n_chunks``
-    and ``n_removed``.  Chunks of fewer than ``least_lines`` lines always stay, and so
+    Returns ``document`` (all columns of the input, its text shortened), ``n_removed``
+    (chunks) and ``emptied`` (whether no chunk is left).  Chunks of fewer than ``least_lines`` lines always stay, and so
     does a null text.  Rows that are equal in id and text are treated alike.
     """
     rows = documents.select(
@@ -64,9 +64,9 @@ def remove_repeated_chunks(
     chunks = (
         with_line_chunks(rows.select("id", "version", "body"), "body", mean_lines=mean_lines)
         # The outer form: for the inner one Spark filters on the array before it is made, computing it again.
-        .select("id", "version", F.posexplode_outer("chunks").alias("at", "chunk"))
+        .select("id", "version", F.size("chunks").alias("of"), F.posexplode_outer("chunks").alias("at", "chunk"))
         .where(F.col("chunk.lines") >= least_lines)
-        .select("id", "version", "at", F.xxhash64("chunk.text").alias("mark"), F.col("chunk.text").alias("body"))
+        .select("id", "version", "of", "at", F.xxhash64("chunk.text").alias("mark"), F.col("chunk.text").alias("body"))
     )
     place = F.struct("id", "version", "at")
     repeated = (
@@ -82,7 +82,10 @@ def remove_repeated_chunks(
         .join(first, "mark")
         .where("body = first_body")
         .groupBy(F.col("id").alias("r_id"), F.col("version").alias("r_version"))
-        .agg(F.collect_set("at").alias("removed"))  # places within one document
+        .agg(
+            F.collect_set("at").alias("removed"),  # places within one document
+            (F.count_distinct("at") == F.first("of")).alias("emptied"),
+        )
     )
     same = F.col("id").eqNullSafe(F.col("r_id")) & (F.col("version") == F.col("r_version"))
     joined = with_line_chunks(rows.join(removed, same, "left"), "body", mean_lines=mean_lines)
@@ -92,6 +95,6 @@ def remove_repeated_chunks(
     )
     return joined.select(
         F.col("document").withField(text_column, text).alias("document"),
-        F.coalesce(F.size("chunks"), F.lit(0)).alias("n_chunks"),
         F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"),
+        F.coalesce("emptied", F.lit(False)).alias("emptied"),
     )
