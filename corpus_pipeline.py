@@ -23,7 +23,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without runs of lines that came earlier; documents made of such runs alone go."""
     found = line_chunks.remove_repeated_chunks(docs)
-    return found.where("n_removed < n_chunks or n_chunks = 0").select("document.*")
+    return found.where("not emptied").select("document.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
