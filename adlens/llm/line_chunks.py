@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adlens.session import new_run_folder
+
 
 def with_line_chunks(rows: DataFrame, text: str, name: str = "chunks", mean_lines: int = 3) -> DataFrame:
     """``rows`` and each text's chunks in order: their ``text`` and ``lines``, the number of lines.
@@ -59,10 +61,10 @@ def remove_repeated_chunks(
         F.struct("*").alias("document"),
         F.col(id_column).alias("id"),
         F.xxhash64(text_column).alias("version"),
-        F.col(text_column).alias("body"),
     )
+    body = F.col("document").getField(text_column)
     chunks = (
-        with_line_chunks(rows.select("id", "version", "body"), "body", mean_lines=mean_lines)
+        with_line_chunks(rows.select("id", "version", body.alias("body")), "body", mean_lines=mean_lines)
         # The outer form: for the inner one Spark filters on the array before it is made, computing it again.
         .select("id", "version", F.size("chunks").alias("of"), F.posexplode_outer("chunks").alias("at", "chunk"))
         .where(F.col("chunk.lines") >= least_lines)
@@ -75,7 +77,9 @@ def remove_repeated_chunks(
         .where("times > 1")
         .select("mark", "first")
     )
-    found = chunks.join(repeated, "mark").withColumn("is_first", place.eqNullSafe(F.col("first")))
+    folder = new_run_folder(documents.sparkSession, "line-chunks")
+    chunks.join(repeated, "mark").withColumn("is_first", place.eqNullSafe(F.col("first"))).write.parquet(folder)
+    found = documents.sparkSession.read.parquet(folder)
     first = found.where("is_first").select("mark", F.col("body").alias("first_body")).dropDuplicates(["mark"])
     removed = (
         found.where("not is_first")
@@ -88,7 +92,7 @@ def remove_repeated_chunks(
         )
     )
     same = F.col("id").eqNullSafe(F.col("r_id")) & (F.col("version") == F.col("r_version"))
-    joined = with_line_chunks(rows.join(removed, same, "left"), "body", mean_lines=mean_lines)
+    joined = with_line_chunks(rows.join(removed, same, "left").withColumn("body", body), "body", mean_lines=mean_lines)
     kept = F.filter("chunks", lambda chunk, at: ~F.array_contains("removed", at))
     text = F.when(F.col("removed").isNull(), F.col("body")).otherwise(
         F.array_join(F.transform(kept, lambda chunk: chunk["text"]), "\n")

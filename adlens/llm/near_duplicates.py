@@ -9,11 +9,13 @@ key, which finds all pairs within distance nine; at a similarity of 0.75 a pair
 lies beyond it, and may be missed, with a probability of about 0.0003.
 
 Pairs are not listed within a group.  Documents with equal sets of shingles
-are one node.  First each node is compared only with the smallest node of the
-keys it shares most often, which ties together the bulk of every group.  Then
-the keys that still hold several groups are taken: nodes outside the group of
-the key's smallest node are compared with those of other groups.  Every link
-is confirmed on the full sets.
+are one node.  In each round every key names one of its nodes, and each node is
+compared with the most alike of those its keys name outside its own group; this
+ties together the bulk of every group.  When a round adds little, the keys that
+still hold several groups are taken: nodes outside a key's largest group are
+compared with all its nodes of other groups, unless the shingles that only one
+of the two has already rule the similarity out.  Every link is confirmed on the
+full sets.
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ from adlens.session import new_run_folder
 SHINGLE_WORDS = 5
 COMPONENTS, CHUNKS, AGREEING = 14, 2, 3
 SKETCH = 64  # further components, two bits each, which rule out most unlike pairs
-SKETCH_DISTANCE = 31  # six standard deviations above the mean at a similarity of 0.75
+SKETCH_DISTANCE = 26  # exceeded with a probability of about 0.00001 at a similarity of 0.75
 
 _FACTORS = mix(np.arange(1, SKETCH + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -106,20 +108,26 @@ def _keys():
     )
 
 
-def _alike(a: str, b: str, similarity: float):
-    """Whether the sizes and sketches of two nodes allow the similarity."""
+def _distance(a: str, b: str):
+    """Number of sketch components that differ between two nodes."""
     differ = F.lit(0)
     for part in ("sketch0", "sketch1"):
         x = F.col(f"{a}.{part}").bitwiseXOR(F.col(f"{b}.{part}"))
         either = x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseAND(F.lit(0x5555555555555555))
         differ = differ + F.bit_count(either)
+    return differ
+
+
+def _alike(a: str, b: str, similarity: float):
+    """Whether two nodes of different groups may have the similarity, by sizes and sketches."""
     small, large = F.least(f"{a}.size", f"{b}.size"), F.greatest(f"{a}.size", f"{b}.size")
-    return (small >= similarity * large) & (differ <= SKETCH_DISTANCE)
+    apart = F.col(f"{a}.group") != F.col(f"{b}.group")
+    return apart & (small >= similarity * large) & (_distance(a, b) <= SKETCH_DISTANCE)
 
 
-def _confirmed(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
-    """The pairs (u, v) whose full sets are at least ``percent`` alike."""
-    packed = marked(pairs.select(F.explode(F.array("u", "v")).alias("node")), "node")
+def _sets_of(nodes: DataFrame, documents: DataFrame) -> DataFrame:
+    """The full set of shingles, ``held``, of each ``node`` listed (and of a few others)."""
+    packed = marked(nodes, "node")
 
     def sets_of_marked(batches):
         hasher, looked = WordHasher(WHITE_SPACE), looker(packed)
@@ -136,7 +144,12 @@ def _confirmed(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFram
                     ["node", "held"],
                 )
 
-    sets = documents.mapInArrow(sets_of_marked, "node bigint, held array<bigint>")
+    return documents.mapInArrow(sets_of_marked, "node bigint, held array<bigint>")
+
+
+def _confirmed(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
+    """The pairs (u, v) whose full sets are at least ``percent`` alike."""
+    sets = _sets_of(pairs.select(F.explode(F.array("u", "v")).alias("node")), documents)
     both = F.size(F.array_intersect("held_u", "held_v"))
     return (
         pairs.join(sets.select(F.col("node").alias("u"), F.col("held").alias("held_u")), "u")
@@ -175,43 +188,65 @@ def near_duplicate_groups(
     nodes = stored("nodes", classes.select("node", *same, signature, "sketch0", "sketch1"))
 
     entries = nodes.select("node", F.explode(_keys()).alias("key"))
-    repeated = entries.groupBy("key").agg(F.min("node").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = stored("shared", entries.join(repeated, "key").select("key", "node", "head"))
-
+    repeated = entries.groupBy("key").count().where("count > 1").select("key")
+    shared = stored("shared", entries.join(repeated, "key").select("key", "node"))
     about = nodes.select("node", "size", "sketch0", "sketch1")
-    nearest = (
-        shared.where("node > head")
-        .groupBy("node", "head")
-        .count()
+
+    def placed(groups: DataFrame) -> DataFrame:
+        """Every key's nodes with their group and what comparing them needs."""
+        group = F.coalesce("component", "node").alias("group")
+        return shared.join(about.join(groups, "node", "left").select(*about.columns, group), "node")
+
+    links = spark.createDataFrame([], "u bigint, v bigint")
+    groups = spark.createDataFrame([], "node bigint, component bigint")
+    turn, added, enough = 0, 1, 0.0
+    while added > enough:
+        members = placed(groups)
+        named = members.groupBy("key").agg(
+            F.min_by(F.struct(*about.columns, "group"), F.xxhash64("node", F.lit(turn))).alias("b")
+        )
+        nearest = (
+            members.alias("a")
+            .join(named, "key")
+            .where(_alike("a", "b", percent / 100))
+            .groupBy("a.node")
+            .agg(F.min(F.struct(_distance("a", "b"), F.col("b.node").alias("v"))).alias("best"))
+            .select(F.greatest("node", "best.v").alias("u"), F.least("node", "best.v").alias("v"))
+            .distinct()
+        )
+        found = stored(f"links-{turn}", _confirmed(stored(f"nearest-{turn}", nearest), texts, percent))
+        links = links.union(found)
+        groups = connected_components(links, f"{folder}/groups-{turn}")
+        added, enough, turn = found.count(), 0.003 * nodes.count(), turn + 1
+
+    members = stored("members", placed(groups))
+    sizes = members.groupBy("key", "group").count()
+    largest = sizes.groupBy("key").agg(F.max_by("group", F.struct("count", "group")).alias("main"), F.count(F.lit(1)).alias("n"))
+    mixed = stored("mixed", members.join(largest.where("n > 1"), "key"))
+    remaining = mixed.select("node").distinct()
+    alone = (
+        _sets_of(remaining, texts)
+        .join(remaining, "node", "left_semi")
+        .select("node", F.explode("held").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("node").alias("node"), F.max("node").alias("last"))
+        .where("node = last")
         .groupBy("node")
-        .agg(F.max(F.struct("count", -F.col("head"))).alias("best"))
-        .select(F.col("node").alias("u"), (-F.col("best.col2")).alias("v"))
-    )
-    nearest = (
-        nearest.join(about.alias("a"), F.col("a.node") == F.col("u"))
-        .join(about.alias("b"), F.col("b.node") == F.col("v"))
-        .where(_alike("a", "b", percent / 100))
-        .select("u", "v")
+        .agg(F.count(F.lit(1)).alias("own"))
     )
-    links = stored("first-links", _confirmed(stored("nearest", nearest), texts, percent))
-    groups = connected_components(links, f"{folder}/first")
-
-    group = F.coalesce("component", F.col("node"))
-    member = about.join(groups, "node", "left").select(*about.columns, group.alias("group"))
-    head = member.select(F.col("node").alias("head"), F.col("group").alias("head_group"))
-    placed = shared.join(member, "node").join(head, "head")
-    mixed = placed.where(F.col("group") != F.col("head_group"))  # nodes outside the group of their key's head
-    open_keys = placed.join(mixed.select("key").distinct(), "key", "left_semi")
+    mixed = mixed.join(alone, "node", "left").withColumn("common", F.col("size") - F.coalesce("own", F.lit(0)))
+    common = F.least("a.common", "b.common")  # at most so many shingles are in both
     across = (
-        mixed.alias("a")
-        .join(open_keys.alias("b"), "key")
-        .where(F.col("a.group") != F.col("b.group"))
+        mixed.where("group != main")
+        .alias("a")
+        .join(mixed.alias("b"), "key")
         .where(_alike("a", "b", percent / 100))
+        .where(100 * common >= percent * (F.col("a.size") + F.col("b.size") - common))
         .select(F.greatest("a.node", "b.node").alias("u"), F.least("a.node", "b.node").alias("v"))
         .distinct()
     )
     more = stored("more-links", _confirmed(stored("across", across), texts, percent))
-    groups = connected_components(links.union(more), f"{folder}/all")
+    groups = connected_components(links.union(more), f"{folder}/groups")
 
     component = nodes.join(groups, "node", "left").select(*same, F.coalesce("component", "node").alias("component"))
     found = F.coalesce(F.when(F.col("doc_id").isNotNull(), F.col("component")), F.col("doc_id"))
