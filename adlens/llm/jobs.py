@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import contamination, line_chunks, near_duplicates, pieces, token_counts, toxicity
+from adlens.llm import contamination, fingerprints, line_chunks, near_duplicates, pieces, token_counts, toxicity
 from adlens.sources.tables import read_table
 
 
@@ -97,3 +97,8 @@ def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFram
     """Every document's text without runs of lines that an earlier document or place has."""
     found = line_chunks.remove_repeated_chunks(read_table(spark, root, "documents"))
     return found.select("document.doc_id", "document.text", "n_removed", "emptied")
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of every document and of an edit of it, with their likeness."""
+    return fingerprints.edited_fingerprints(read_table(spark, root, "documents"))
