@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import contamination, fingerprints, line_chunks, near_duplicates, pieces, token_counts, toxicity
+from adlens.llm import contamination, fingerprints, line_chunks, near_duplicates, pieces, token_counts, token_files, toxicity
+from adlens.session import new_run_folder
 from adlens.sources.tables import read_table
 
 
@@ -102,3 +103,11 @@ def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFram
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprints of every document and of an edit of it, with their likeness."""
     return fingerprints.edited_fingerprints(read_table(spark, root, "documents"))
+
+
+def token_file_index(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Write every document's ids to token files and list what the files hold."""
+    path = path or new_run_folder(spark, "token-files")
+    documents = read_table(spark, root, "documents")
+    token_files.write_token_files(documents, path, tokenizer_path("word_bpe_49k.json"), end_id=1)
+    return token_files.read_token_files(spark, path, token_files.checksum).withColumnRenamed("summary", "ids_crc32")
