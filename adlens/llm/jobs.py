@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import contamination, fingerprints, line_chunks, near_duplicates, pieces, token_counts, token_files, toxicity
+from adlens.llm import contamination, fingerprints, line_chunks, near_duplicates, pieces, repeated_spans, token_counts, token_files, toxicity
 from adlens.session import new_run_folder
 from adlens.sources.tables import read_table
 
@@ -111,3 +111,8 @@ def token_file_index(spark: SparkSession, root: str, path: str | None = None) ->
     documents = read_table(spark, root, "documents")
     token_files.write_token_files(documents, path, tokenizer_path("word_bpe_49k.json"), end_id=1)
     return token_files.read_token_files(spark, path, token_files.checksum).withColumnRenamed("summary", "ids_crc32")
+
+
+def documents_without_repeated_strings(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without strings of 50 bytes that an earlier one has."""
+    return repeated_spans.remove_repeated_strings(read_table(spark, root, "documents")).drop("kept")
