@@ -58,6 +58,7 @@ class _Runs:
 
     def find(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Begin, number of suffixes, first digit, text hash and document of runs, block by block."""
+        owner = np.repeat(np.arange(len(offsets) - 1, dtype=np.int32), np.diff(offsets))
         for at in range(0, len(data), _BLOCK):
             block = data[at : at + _BLOCK + self.length - 1]
             if len(block) < self.length:
@@ -66,7 +67,7 @@ class _Runs:
             np.cumsum(_CODES[block] * self.powers[: len(block)], out=sums[1:])
             digits = self._digits(sums)
             places = np.arange(at, at + len(digits))
-            document = np.searchsorted(offsets, places, side="right") - 1
+            document = owner[at : at + len(digits)]
             whole = places + self.length <= offsets[document + 1]
             opens = np.ones(len(digits), bool)
             opens[1:] = (digits[1:] != digits[:-1]) | (document[1:] != document[:-1]) | ~whole[:-1]
