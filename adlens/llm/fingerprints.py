@@ -78,7 +78,7 @@ def edited_fingerprints(documents: DataFrame, *, id_column: str = "doc_id", text
     texts = documents.select(
         F.col(id_column).cast("bigint").alias("doc_id"), F.coalesce(text_column, F.lit("")).alias("text")
     )
-    dealt, order = _with_next(texts, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    dealt, order = _with_next(texts, 8 * int(spark.conf.get("spark.sql.shuffle.partitions")))
     half = F.floor(F.col("n_chars") / 2).cast("int")
     edited = F.concat(
         F.substring("text", F.lit(1), (F.col("n_chars") - half).cast("int")),
