@@ -15,10 +15,11 @@ SEPARATOR = "\x7f"
 
 # One field: a quoted run (which may hold separators and doubled quotes) or
 # any text up to the next separator.  Every match starts at a separator, so
-# a separator is prepended to the line.
-_FIELD_PATTERN = SEPARATOR + '("(?:[^"]|"")*"|[^' + SEPARATOR + "]*)"
+# a separator is prepended to the line.  The possessive runs keep the matcher from
+# recursing once per character, which long quoted fields would not survive.
+_FIELD_PATTERN = SEPARATOR + '("[^"]*+(?:""[^"]*+)*+"|[^' + SEPARATOR + "]*)"
 
-PLAIN_INTEGER = r"^-?[0-9]+$"
+PLAIN_INTEGER = r"\A-?[0-9]+\z"
 
 
 def _unquote(token: Column) -> Column:

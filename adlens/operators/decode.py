@@ -68,8 +68,7 @@ LOOKUP_ROW_OVERHEAD = 48
 
 def broadcast_threshold(spark) -> int:
     """The session's broadcast limit in bytes (negative: never broadcast)."""
-    text = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
-    return int(text.strip().lower().removesuffix("b"))
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def lookup_sizes(match_lines: DataFrame, stamps: DataFrame) -> dict[str, int]:
@@ -228,16 +227,22 @@ def feed_size_check(feed_files: DataFrame, feed_lines: DataFrame) -> DataFrame:
 
 def feed_delivery_lag(feed_files: DataFrame) -> DataFrame:
     """Minutes from each file's stamp hour to its first delivery, and its delivery count."""
-    stamp_time = F.try_to_timestamp(
-        F.substring(F.substring_index("file_name", "_", -1), 1, 10), F.lit("yyyyMMddHH")
-    ).cast("timestamp_ntz")
+    # Read without a time zone, so that no hour is skipped or moved.
+    digits = F.substring(F.substring_index("file_name", "_", -1), 1, 10)
+    stamp_time = F.regexp_replace(
+        digits, r"\A([0-9]{4})([0-9]{2})([0-9]{2})([0-9]{2})\z", "$1-$2-$3 $4:00:00"
+    ).try_cast("timestamp_ntz")
     per_file = feed_files.groupBy("file_name").agg(
         F.min("delivered_at").alias("first_delivered_at"),
         F.count(F.lit(1)).alias("deliveries"),
     )
-    micros = F.expr("timestampdiff(MICROSECOND, stamp_time, first_delivered_at)")
+    late = F.col("first_delivered_at") - F.col("stamp_time")
+    seconds = sum(
+        F.extract(F.lit(unit), late) * size
+        for unit, size in (("DAY", 86_400), ("HOUR", 3_600), ("MINUTE", 60), ("SECOND", 1))
+    )
     return (
         per_file.withColumn("stamp_time", stamp_time)
-        .withColumn("lag_minutes", F.floor(micros / F.lit(60_000_000)).cast("bigint"))
+        .withColumn("lag_minutes", F.floor(seconds / 60).cast("bigint"))
         .select("file_name", "stamp_time", "first_delivered_at", "lag_minutes", "deliveries")
     )

@@ -28,6 +28,8 @@ LOADED_COLUMNS = (
     "line_no",
 )
 
+LINE_KEY = ["source_file", "line_no"]
+
 
 def files_to_load(feed_files: DataFrame, stored_exposures: DataFrame) -> DataFrame:
     """Listed files not yet in exposures, each with the campaign it loads under."""
@@ -45,9 +47,12 @@ def new_exposures(
     match_lines: DataFrame,
     stored_exposures: DataFrame,
     first_id: int,
+    handled_lines: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Decoded rows and rejected lines of the files still to load.
 
+    A line delivered more than once counts once, and lines in ``handled_lines``
+    (``source_file``, ``line_no``) are left out, so a file may arrive in parts.
     Ids start at ``first_id`` and are unique within the load
     (``monotonically_increasing_id`` needs no shuffle or single task).
     """
@@ -55,6 +60,9 @@ def new_exposures(
         "file_name", "source_file"
     )
     lines = feed_lines.join(todo.select("source_file"), "source_file", "left_semi")
+    lines = lines.dropDuplicates(LINE_KEY)
+    if handled_lines is not None:
+        lines = lines.join(handled_lines, LINE_KEY, "left_anti")
     classified = decode.classify_lines(lines, match_lines)
     events = (
         decode.decoded_events(classified)
@@ -90,20 +98,23 @@ def load_feeds(
     """Append every not-yet-loaded feed to the warehouse and return the rows added.
 
     ``stored_exposures`` are exposures loaded elsewhere before this warehouse
-    existed; they count as loaded.  Quarantine rows are appended first, against
-    an anti join on the quarantine itself, then exposures, so a rerun after a
-    failure at any point adds no duplicate row.
+    existed; their files count as loaded.  What this warehouse has loaded or
+    quarantined itself is told by file and line number, so later parts of a file
+    are added and repeated ones are not.  Quarantine rows are appended first, then
+    exposures, so a rerun after a failure at any point adds no duplicate row.
     """
     warehouse.ensure("campaigns", "exposures", "quarantine", "load_reports")
-    stored = warehouse.table("exposures").select("id", "source_file")
-    if stored_exposures is not None:
-        stored = stored.unionByName(stored_exposures.select("id", "source_file"))
-    max_id = stored.agg(F.max("id")).first()[0]
+    own = warehouse.table("exposures")
+    elsewhere = own.limit(0) if stored_exposures is None else stored_exposures
+    elsewhere = elsewhere.select("id", "source_file")
+    max_id = own.select("id").union(elsewhere.select("id")).agg(F.max("id")).first()[0]
     first_id = 1 if max_id is None else int(max_id) + 1
 
-    events, rejects = new_exposures(feed_files, feed_lines, match_lines, stored, first_id)
-    already_quarantined = warehouse.table("quarantine").select("source_file").distinct()
-    warehouse.append("quarantine", rejects.join(already_quarantined, "source_file", "left_anti"))
+    events, rejects = new_exposures(
+        feed_files, feed_lines, match_lines, elsewhere, first_id, own.select(*LINE_KEY)
+    )
+    quarantined = warehouse.table("quarantine").select(*LINE_KEY)
+    warehouse.append("quarantine", rejects.join(quarantined, LINE_KEY, "left_anti"))
 
     reported = warehouse.table("load_reports").select("file_name", "problem")
     warehouse.append(

@@ -56,15 +56,10 @@ def feature_extractor(
 def _vectors(rows: pd.DataFrame, extractor: FrameExtractor):
     out = []
     for h, w, c, data in zip(rows["height"], rows["width"], rows["n_channels"], rows["data"]):
-        try:
-            vector = [float(v) for v in extractor.extract(pixels.Image(int(h), int(w), int(c), data))]
-            if len(vector) != extractor.dim:
-                raise ValueError(f"extractor returned {len(vector)} values, expected {extractor.dim}")
-            out.append(vector)
-        except ValueError:
-            raise
-        except Exception:
-            out.append(None)
+        vector = [float(v) for v in extractor.extract(pixels.Image(int(h), int(w), int(c), data))]
+        if len(vector) != extractor.dim:
+            raise ValueError(f"extractor returned {len(vector)} values, expected {extractor.dim}")
+        out.append(vector)
     return out
 
 
@@ -76,7 +71,7 @@ def extract_features(
 ) -> DataFrame:
     """One row per decodable image: ``keys`` and an ``array<double>`` of features.
 
-    A frame on which the extractor fails gets a null vector.
+    An extractor that fails on a frame fails the job.
     """
     extractor = extractor or feature_extractor()
     keys = list(keys)

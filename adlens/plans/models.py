@@ -22,7 +22,7 @@ from adlens.plans import images as image_plans
 from adlens.plans.ctr import AUTOMOBILE, MIN_IMPRESSIONS
 from adlens.session import new_run_folder
 from adlens.sources import images
-from adlens.sources.models import MODEL_SUFFIX, CtrModel, load_model, model_name, save_model
+from adlens.sources.models import MODEL_SUFFIX, CtrModel, is_saved, load_model, model_name, save_model
 from adlens.sources.tables import Tables
 
 TRAINING_DIMENSIONS = ("event_hour", "publisher", "device")
@@ -310,8 +310,10 @@ def train_ctr_model(spark, root, model_root: str | None = None):
     )
 
 
-def train_routed(spark, root, model_root: str) -> list[tuple[str, list[str], int, bool]]:
-    """Train and save one model per routed dimension set, sharing the banner features."""
+def train_routed(
+    spark, root, model_root: str, dimension_sets=ROUTED_DIMENSION_SETS
+) -> list[tuple[str, list[str], int, bool]]:
+    """Train and save one model per dimension set, sharing the banner features."""
     inputs = Inputs(spark, root)
     linked = inputs.linked_features().persist(StorageLevel.MEMORY_AND_DISK)
 
@@ -322,7 +324,7 @@ def train_routed(spark, root, model_root: str) -> list[tuple[str, list[str], int
 
     try:
         return modeling.run_concurrently(
-            [(lambda d=dims: train(d)) for dims in ROUTED_DIMENSION_SETS]
+            [(lambda d=dims: train(d)) for dims in dimension_sets]
         )
     finally:
         linked.unpersist()
@@ -351,8 +353,10 @@ def score_images(model: CtrModel, creative_vectors: DataFrame, keep: Sequence[st
 
 
 def score_creatives(spark, root, model_root: str | None = None):
+    """Predictions by the model saved under ``model_root``, which is trained first if absent."""
     model_root = model_root or new_run_folder(spark, "models")
-    train_model(spark, root, TRAINING_DIMENSIONS, model_root)
+    if not is_saved(spark, model_root, model_name(TRAINING_DIMENSIONS)):
+        train_model(spark, root, TRAINING_DIMENSIONS, model_root)
     model = load_model(spark, f"{model_root}/{model_name(TRAINING_DIMENSIONS)}")
     extractor = visual.feature_extractor(model.features)
     feats = visual.creative_features(Tables(spark, root).creatives, extractor)

@@ -64,7 +64,8 @@ def upsert_by_key(
         bucketed = updates.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)))
         if path_exists(spark, table_dir):
             touched = bucketed.select("_bucket").distinct()
-            existing = spark.read.parquet(table_dir).join(touched, "_bucket", "left_semi")
+            # With its schema, since a first batch that crashed leaves a folder without files.
+            existing = spark.read.schema(bucketed.schema).parquet(table_dir).join(touched, "_bucket", "left_semi")
             changed = bucketed.select(*keys)
             kept = existing.join(
                 changed, [existing[k].eqNullSafe(changed[k]) for k in keys], "left_anti"

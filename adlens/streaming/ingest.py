@@ -2,8 +2,8 @@
 
 Delivered feed lines arrive as files in a folder (one or more per delivery)
 with the columns of ``feed_lines``.  Each micro-batch runs the same load as
-the batch job, which skips files already in exposures and appends rejects
-only for files not yet quarantined; together with the stream checkpoint this
+the batch job, which skips lines already in exposures or in the quarantine;
+together with the stream checkpoint this
 makes every restart resume without loss or repeats, and a redelivered file
 adds nothing.
 """
