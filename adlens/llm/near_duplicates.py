@@ -13,9 +13,9 @@ are one node.  In each round every key names one of its nodes, and each node is
 compared with the most alike of those its keys name outside its own group; this
 ties together the bulk of every group.  When a round adds little, the keys that
 still hold several groups are taken: nodes outside a key's largest group are
-compared with all its nodes of other groups, unless the shingles that only one
-of the two has already rule the similarity out.  Every link is confirmed on the
-full sets.
+compared with all its nodes of other groups.  A pair comes from the first key it
+shares in a chunk only, and not at all if bitmaps of the shingles' hashes already
+show too many that one of the two lacks.  Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -34,8 +34,15 @@ from adlens.session import new_run_folder
 
 SHINGLE_WORDS = 5
 COMPONENTS, CHUNKS, AGREEING = 14, 2, 3
-SKETCH = 64  # further components, two bits each, which rule out most unlike pairs
-SKETCH_DISTANCE = 26  # exceeded with a probability of about 0.00001 at a similarity of 0.75
+SKETCH = 256  # further components, two bits each, which rule out most unlike pairs
+SKETCH_DISTANCE = 76  # exceeded with a probability of about 0.00001 at a similarity of 0.75
+_SKETCH = [f"sketch{i}" for i in range(SKETCH // 32)]  # columns of 32 components each
+
+_FLAGS = [f"flags{i}" for i in range(16)]  # columns of 64 bits each: which hashes a set has
+
+# The components of each join key, and their bits in a mask of agreeing components.
+_WIDTH = COMPONENTS // CHUNKS
+_KEYS = [c for i in range(CHUNKS) for c in combinations(range(i * _WIDTH, (i + 1) * _WIDTH), AGREEING)]
 
 _FACTORS = mix(np.arange(1, SKETCH + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -56,7 +63,7 @@ def _sets(hasher: WordHasher, column: pa.Array) -> list[np.ndarray]:
 
 def _signatures(documents: DataFrame) -> DataFrame:
     """Size, 128-bit hash and MinHash components of every document's set."""
-    names = ["doc_id", "size", "hash0", "hash1", "signature", "sketch0", "sketch1"]
+    names = ["doc_id", "size", "hash0", "hash1", "signature", *_SKETCH]
 
     def sign(batches):
         hasher = WordHasher(WHITE_SPACE)
@@ -78,7 +85,7 @@ def _signatures(documents: DataFrame) -> DataFrame:
                     hashes[1, held] = np.add.reduceat(mix(values ^ _FACTORS[0]), begin)
                 least = mix(least)
                 signature = (least[:COMPONENTS] & np.uint64(0xFFFF)).T.astype(np.int32)
-                bits = (least >> np.uint64(62)).reshape(2, 32, -1)
+                bits = (least >> np.uint64(62)).reshape(len(_SKETCH), 32, -1)
                 sketch = np.bitwise_or.reduce(bits << pairs[None, :, None], axis=1)
                 ends = np.arange(len(sets) + 1, dtype=np.int32) * COMPONENTS
                 yield pa.RecordBatch.from_arrays(
@@ -95,23 +102,36 @@ def _signatures(documents: DataFrame) -> DataFrame:
     return documents.mapInArrow(
         sign,
         "doc_id bigint, size int, hash0 bigint, hash1 bigint, signature array<int>, "
-        "sketch0 bigint, sketch1 bigint",
+        + ", ".join(f"{name} bigint" for name in _SKETCH),
     )
 
 
 def _keys():
     """Join keys of a signature: each choice of agreeing components of each chunk."""
-    width = COMPONENTS // CHUNKS
-    chosen = [c for i in range(CHUNKS) for c in combinations(range(i * width, (i + 1) * width), AGREEING)]
-    return F.array(
-        *(F.xxhash64(F.lit(i), *(F.col("signature")[at] for at in c)) for i, c in enumerate(chosen))
-    )
+    return F.array(*(F.xxhash64(F.lit(i), *(f"c{at}" for at in c)) for i, c in enumerate(_KEYS)))
+
+
+def _with_masks(members: DataFrame) -> DataFrame:
+    """Adds the ``chosen`` components of the key numbered ``way``, and those of its chunk ``until`` its last."""
+    masks = {
+        "chosen": [sum(1 << at for at in c) for c in _KEYS],
+        "until": [(2 << c[-1]) - (1 << c[0] // _WIDTH * _WIDTH) for c in _KEYS],
+    }
+    return members.withColumns({name: F.array(*map(F.lit, m))[F.col("way")] for name, m in masks.items()})
+
+
+def _first_shared(a: str, b: str):
+    """Whether a key is the first of its chunk that two nodes share."""
+    agree = F.lit(0)
+    for i in range(COMPONENTS):
+        agree = agree + (F.col(f"{a}.c{i}") == F.col(f"{b}.c{i}")).cast("int") * (1 << i)
+    return agree.bitwiseAND(F.col(f"{a}.until")) == F.col(f"{a}.chosen")
 
 
 def _distance(a: str, b: str):
     """Number of sketch components that differ between two nodes."""
     differ = F.lit(0)
-    for part in ("sketch0", "sketch1"):
+    for part in _SKETCH:
         x = F.col(f"{a}.{part}").bitwiseXOR(F.col(f"{b}.{part}"))
         either = x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseAND(F.lit(0x5555555555555555))
         differ = differ + F.bit_count(either)
@@ -147,6 +167,34 @@ def _sets_of(nodes: DataFrame, documents: DataFrame) -> DataFrame:
     return documents.mapInArrow(sets_of_marked, "node bigint, held array<bigint>")
 
 
+def _flags_of(nodes: DataFrame, documents: DataFrame) -> DataFrame:
+    """A bitmap of the hashes of each listed node's shingles."""
+
+    def flag(batches):
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
+                owner = np.repeat(np.arange(part.num_rows), part.column(1).value_lengths().to_numpy())
+                bits = np.zeros((part.num_rows, 64 * len(_FLAGS)), bool)
+                hashes = part.column(1).flatten().to_numpy().view(np.uint64)
+                bits[owner, hashes % np.uint64(bits.shape[1])] = True
+                flags = np.packbits(bits, axis=1).view(np.int64).T
+                yield pa.RecordBatch.from_arrays([part.column(0), *map(pa.array, flags)], ["node", *_FLAGS])
+
+    return _sets_of(nodes, documents).mapInArrow(flag, "node bigint, " + ", ".join(f"{f} bigint" for f in _FLAGS))
+
+
+def _may_share(a: str, b: str, percent: int):
+    """Whether the bitmaps leave room for the similarity: a bit that only one has is a shingle the other lacks."""
+    fits = F.lit(True)
+    for one, other in ((a, b), (b, a)):
+        common = F.col(f"{one}.size")
+        for f in _FLAGS:
+            common = common - F.bit_count(F.col(f"{one}.{f}").bitwiseAND(F.bitwise_not(f"{other}.{f}")))
+        fits = fits & ((100 + percent) * common >= percent * (F.col(f"{a}.size") + F.col(f"{b}.size")))
+    return fits
+
+
 def _confirmed(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
     """The pairs (u, v) whose full sets are at least ``percent`` alike."""
     sets = _sets_of(pairs.select(F.explode(F.array("u", "v")).alias("node")), documents)
@@ -181,16 +229,20 @@ def near_duplicate_groups(
     same = ["size", "hash0", "hash1"]
     classes = (
         signed.where("size > 0 and doc_id is not null")
-        .groupBy(*same, "sketch0", "sketch1", *(F.col("signature")[i].alias(f"c{i}") for i in range(COMPONENTS)))
-        .agg(F.min("doc_id").alias("node"))
+        .groupBy(*same)  # equal sets have equal sketches and signatures
+        .agg(
+            F.min("doc_id").alias("node"),
+            *(F.first(name).alias(name) for name in _SKETCH),
+            *(F.first(F.col("signature")[i]).alias(f"c{i}") for i in range(COMPONENTS)),
+        )
     )
-    signature = F.array(*(f"c{i}" for i in range(COMPONENTS))).alias("signature")
-    nodes = stored("nodes", classes.select("node", *same, signature, "sketch0", "sketch1"))
+    signature = [f"c{i}" for i in range(COMPONENTS)]
+    nodes = stored("nodes", classes.select("node", *same, *signature, *_SKETCH))
 
-    entries = nodes.select("node", F.explode(_keys()).alias("key"))
+    entries = nodes.select("node", F.posexplode(_keys()).alias("way", "key"))
     repeated = entries.groupBy("key").count().where("count > 1").select("key")
-    shared = stored("shared", entries.join(repeated, "key").select("key", "node"))
-    about = nodes.select("node", "size", "sketch0", "sketch1")
+    shared = stored("shared", entries.join(repeated, "key").select("key", "way", "node"))
+    about = nodes.select("node", "size", *_SKETCH)
 
     def placed(groups: DataFrame) -> DataFrame:
         """Every key's nodes with their group and what comparing them needs."""
@@ -224,24 +276,18 @@ def near_duplicate_groups(
     largest = sizes.groupBy("key").agg(F.max_by("group", F.struct("count", "group")).alias("main"), F.count(F.lit(1)).alias("n"))
     mixed = stored("mixed", members.join(largest.where("n > 1"), "key"))
     remaining = mixed.select("node").distinct()
-    alone = (
-        _sets_of(remaining, texts)
-        .join(remaining, "node", "left_semi")
-        .select("node", F.explode("held").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.min("node").alias("node"), F.max("node").alias("last"))
-        .where("node = last")
-        .groupBy("node")
-        .agg(F.count(F.lit(1)).alias("own"))
-    )
-    mixed = mixed.join(alone, "node", "left").withColumn("common", F.col("size") - F.coalesce("own", F.lit(0)))
-    common = F.least("a.common", "b.common")  # at most so many shingles are in both
+    flags = _flags_of(remaining, texts).join(nodes.select("node", *signature), "node")
+    mixed = _with_masks(mixed.join(flags, "node"))
+    # Columns that can't be null keep the condition below small enough to be compiled.
+    mixed = mixed.select(*(F.coalesce(c, F.lit(0)).alias(c) for c in mixed.columns))
     across = (
         mixed.where("group != main")
         .alias("a")
         .join(mixed.alias("b"), "key")
+        .where((F.col("b.group") == F.col("b.main")) | (F.col("a.node") > F.col("b.node")))
         .where(_alike("a", "b", percent / 100))
-        .where(100 * common >= percent * (F.col("a.size") + F.col("b.size") - common))
+        .where(_may_share("a", "b", percent))
+        .where(_first_shared("a", "b"))
         .select(F.greatest("a.node", "b.node").alias("u"), F.least("a.node", "b.node").alias("v"))
         .distinct()
     )
