@@ -7,7 +7,9 @@ text, the latest before the quoting one is meant.  A message answers the one it
 quotes at the lowest level.  Linked messages form a conversation, whose turns are in
 order of sending and hold only what their sender wrote.
 
-Equal texts are matched by a running look-back over each hash, never in pairs.
+Equal texts are matched by a running look-back over each hash, never in pairs.  A
+text that very many messages have is dealt into several ranges of time; each range
+takes over the latest message of the ranges before it.
 """
 
 from __future__ import annotations
@@ -77,10 +79,24 @@ def rebuild_conversations(
         "message_id", "sent", F.explode(F.concat("passages", F.array(F.struct(F.lit(0).alias("level"), F.col("own").alias("text"))))).alias("p")
     )
     marks = passages.select("message_id", "sent", "p.level", _mark(F.col("p.text")).alias("mark")).where("mark is not null")
-    before = Window.partitionBy("mark").orderBy("sent", "message_id").rowsBetween(Window.unboundedPreceding, -1)
-    source = F.last(F.when(F.col("level") == 0, F.col("message_id")), ignorenulls=True).over(before)
+    marks.repartitionByRange("mark", "sent", "message_id").withColumn("range", F.spark_partition_id()).write.parquet(
+        f"{folder}/marks"
+    )
+    marks = spark.read.parquet(f"{folder}/marks")
+    # What a message quotes comes before what it writes, so that it can't be its own source.
+    order = Window.partitionBy("mark", "range").orderBy("sent", "message_id", F.desc("level"))
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    writer = F.when(F.col("level") == 0, F.col("message_id"))
+    latest = marks.groupBy("mark", "range").agg(
+        F.max_by("message_id", F.when(F.col("level") == 0, F.struct("sent", "message_id"))).alias("latest")
+    )
+    ranges = Window.partitionBy("mark").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = latest.select("mark", "range", F.last("latest", ignorenulls=True).over(ranges).alias("earlier"))
+    marks = marks.withColumn("source", F.last(writer, ignorenulls=True).over(before)).join(
+        earlier.where("earlier is not null"), ["mark", "range"], "left"
+    )
     replies = (
-        marks.withColumn("source", source)
+        marks.withColumn("source", F.coalesce("source", "earlier"))
         .where("level > 0 and source is not null and source != message_id")
         .groupBy("message_id")
         .agg(F.min_by("source", F.struct("level", -F.col("source"))).alias("reply_to"))

@@ -181,3 +181,31 @@ def test_conversations_are_rebuilt_from_nested_quotes(spark):
     assert got == [(1, 1, 1, None, "Shall we meet?"), (1, 2, 2, 1, "Yes, at noon."), (1, 3, 3, 2, "Fine."),
                    (4, 1, 4, None, "Unrelated"), (5, 1, 5, None, None)]
     assert quotations.rebuild_conversations(df.limit(0)).count() == 0
+
+
+def test_common_passages_are_answered_by_the_latest_message_before(spark):
+    # Made-up mail: every message says the same and quotes the same.
+    rows = [(i, i, "Thanks!" if i == 0 else "Thanks!\n> Thanks!") for i in range(400)]
+    df = spark.createDataFrame(rows, "message_id int, sent_at int, text string").repartition(5)
+    got = {r.message_id: r for r in quotations.rebuild_conversations(df).collect()}
+    assert [got[i].reply_to for i in range(400)] == [None, *range(399)]
+    assert {r.conversation_id for r in got.values()} == {0}
+
+
+def test_loosely_alike_copies_are_grouped_as_by_brute_force(spark):
+    # Made-up copies of one text, each with its own share of changed words.
+    rng, base = np.random.default_rng(3), [f"w{i}" for i in range(150)]
+    texts = []
+    for i in range(120):
+        changed = set(rng.choice(150, rng.integers(0, 14), replace=False).tolist())
+        texts.append([f"{w}x{i}" if at in changed else w for at, w in enumerate(base)])
+    sets = [{tuple(t[i : i + 5]) for i in range(146)} for t in texts]
+    groups = list(range(120))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 75 * len(a | b):
+                groups = [min(groups[i], groups[j]) if g in (groups[i], groups[j]) else g for g in groups]
+    df = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id int, text string")
+    got = by_id(near_duplicates.near_duplicate_groups(df))
+    assert len(set(groups)) > 5
+    assert [got[i].component_id for i in range(120)] == groups
