@@ -1,11 +1,10 @@
-"""Removal of repeated runs of lines, cut where the content says.
+"""Removal of repeated runs of lines.
 
-Each line is hashed, and a rolling hash over the last two lines decides whether
-a chunk ends there.  The same lines are cut in the same way wherever they
-stand, so text put before them doesn't hide a repeat.  Chunks of several lines
-whose hash occurs more than once are compared with the first of them byte by
-byte; equal ones are removed.  The first is the one with the smallest document
-id, then the smallest place.
+Every line opens a chunk of two lines, so chunks overlap and any repeated run of two
+or more whole lines is covered by them, wherever it stands.  A hash that rolls over
+the lines brings equal chunks together.  Those whose hash occurs more than once are
+compared with the first of them byte by byte; the lines of equal ones are removed.
+The first is the one with the smallest document id, then the smallest place.
 
 Everything runs in DataFrame expressions.  Chunks meet in joins on their hash,
 where a chunk that very many documents share can be split over tasks.
@@ -13,49 +12,29 @@ where a chunk that very many documents share can be split over tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlens.session import new_run_folder
 
 
-def with_line_chunks(rows: DataFrame, text: str, name: str = "chunks", mean_lines: int = 3) -> DataFrame:
-    """``rows`` and each text's chunks in order: their ``text`` and ``lines``, the number of lines.
-
-    Joined by newlines, the chunks give the text.  A null text has no chunks.
-    """
+def _chunk_marks(texts: DataFrame) -> DataFrame:
+    """``id``, ``version``, place ``at`` and hash ``mark`` of every two neighbouring lines of ``body``."""
     # Each step is a column of its own, so that it is computed once for a row.
-    rows = rows.withColumn("_lines", F.split(text, "\n", -1))
-    rows = rows.withColumn("_marks", F.transform("_lines", lambda line: F.xxhash64(line)))
-
-    def ends_at(i: Column) -> Column:
-        rolling = F.xxhash64(F.get("_marks", i - 1), F.get("_marks", i - 2))
-        return (i == F.size("_marks")) | (F.pmod(rolling, F.lit(mean_lines)) == 0)
-
-    rows = rows.withColumn("_ends", F.filter(F.sequence(F.lit(1), F.size("_marks")), ends_at))
+    rows = texts.withColumn("_marks", F.transform(F.split("body", "\n", -1), lambda line: F.xxhash64(line)))
+    following = F.slice("_marks", 2, F.size("_marks"))
+    marks = F.zip_with("_marks", following, lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b)))
+    # The outer form: for the inner one Spark filters on the array before it is made, computing it again.
+    return rows.select("id", "version", F.posexplode_outer(marks).alias("at", "mark")).where("mark is not null")
 
-    def chunk(end: Column, i: Column) -> Column:
-        begin = F.coalesce(F.get("_ends", i - 1), F.lit(0))
-        lines = F.slice("_lines", begin + 1, end - begin)
-        return F.struct(F.array_join(lines, "\n").alias("text"), (end - begin).alias("lines"))
 
-    chunks = F.when(F.col(text).isNotNull(), F.transform("_ends", chunk))
-    return rows.withColumn(name, chunks).drop("_lines", "_marks", "_ends")
-
-
-def remove_repeated_chunks(
-    documents: DataFrame,
-    *,
-    id_column: str = "doc_id",
-    text_column: str = "text",
-    least_lines: int = 2,
-    mean_lines: int = 3,
-) -> DataFrame:
-    """Documents without the chunks that occur earlier.
+def remove_repeated_chunks(documents: DataFrame, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Documents without the runs of two or more lines that occur earlier.
 
     Returns ``document`` (all columns of the input, its text shortened), ``n_removed``
-    (chunks) and ``emptied`` (whether no chunk is left).  Chunks of fewer than ``least_lines`` lines always stay, and so
-    does a null text.  Rows that are equal in id and text are treated alike.
+    (lines) and ``emptied`` (whether lines were removed and only white space is left).
+    The first occurrence of every line stays, and so do texts of one line, null texts
+    and runs of blank lines.  Rows that are equal in id and text are treated alike.
     """
     rows = documents.select(
         F.struct("*").alias("document"),
@@ -63,13 +42,8 @@ def remove_repeated_chunks(
         F.xxhash64(text_column).alias("version"),
     )
     body = F.col("document").getField(text_column)
-    chunks = (
-        with_line_chunks(rows.select("id", "version", body.alias("body")), "body", mean_lines=mean_lines)
-        # The outer form: for the inner one Spark filters on the array before it is made, computing it again.
-        .select("id", "version", F.size("chunks").alias("of"), F.posexplode_outer("chunks").alias("at", "chunk"))
-        .where(F.col("chunk.lines") >= least_lines)
-        .select("id", "version", "of", "at", F.xxhash64("chunk.text").alias("mark"), F.col("chunk.text").alias("body"))
-    )
+    texts = rows.select("id", "version", body.alias("body"))
+    chunks = _chunk_marks(texts)
     place = F.struct("id", "version", "at")
     repeated = (
         chunks.groupBy("mark")
@@ -77,8 +51,25 @@ def remove_repeated_chunks(
         .where("times > 1")
         .select("mark", "first")
     )
+    # Only chunks with a repeated hash are shipped with their text.
+    hits = (
+        chunks.join(repeated, "mark")
+        .groupBy(F.col("id").alias("r_id"), F.col("version").alias("r_version"))
+        .agg(F.collect_set(F.struct("at", "mark", place.eqNullSafe(F.col("first")).alias("is_first"))).alias("hits"))
+    )
+    same = F.col("id").eqNullSafe(F.col("r_id")) & (F.col("version") == F.col("r_version"))
+    with_text = F.transform(
+        "hits", lambda hit: hit.withField("body", F.concat_ws("\n", F.get("_lines", hit["at"]), F.get("_lines", hit["at"] + 1)))
+    )
     folder = new_run_folder(documents.sparkSession, "line-chunks")
-    chunks.join(repeated, "mark").withColumn("is_first", place.eqNullSafe(F.col("first"))).write.parquet(folder)
+    (
+        texts.join(hits, same)
+        .withColumn("_lines", F.split("body", "\n", -1))
+        .select("id", "version", F.explode_outer(with_text).alias("hit"))
+        .select("id", "version", "hit.*")
+        .where(F.col("body").rlike(r"\S"))
+        .write.parquet(folder)
+    )
     found = documents.sparkSession.read.parquet(folder)
     first = found.where("is_first").select("mark", F.col("body").alias("first_body")).dropDuplicates(["mark"])
     removed = (
@@ -86,19 +77,20 @@ def remove_repeated_chunks(
         .join(first, "mark")
         .where("body = first_body")
         .groupBy(F.col("id").alias("r_id"), F.col("version").alias("r_version"))
-        .agg(
-            F.collect_set("at").alias("removed"),  # places within one document
-            (F.count_distinct("at") == F.first("of")).alias("emptied"),
-        )
+        .agg(F.collect_set("at").alias("opened"))  # places within one document
+        .select("r_id", "r_version", F.array_union("opened", F.transform("opened", lambda at: at + 1)).alias("removed"))
     )
-    same = F.col("id").eqNullSafe(F.col("r_id")) & (F.col("version") == F.col("r_version"))
-    joined = with_line_chunks(rows.join(removed, same, "left").withColumn("body", body), "body", mean_lines=mean_lines)
-    kept = F.filter("chunks", lambda chunk, at: ~F.array_contains("removed", at))
-    text = F.when(F.col("removed").isNull(), F.col("body")).otherwise(
-        F.array_join(F.transform(kept, lambda chunk: chunk["text"]), "\n")
+    kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "removed")
+    text = F.when(F.col("removed").isNull(), body).otherwise(
+        F.array_join(F.transform(kept, lambda at: F.get("_lines", at)), "\n")
     )
-    return joined.select(
-        F.col("document").withField(text_column, text).alias("document"),
-        F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"),
-        F.coalesce("emptied", F.lit(False)).alias("emptied"),
+    return (
+        rows.join(removed, same, "left")
+        .withColumn("_lines", F.split(body, "\n", -1))
+        .withColumn("_text", text)
+        .select(
+            F.col("document").withField(text_column, F.col("_text")).alias("document"),
+            F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"),
+            (F.col("removed").isNotNull() & ~F.col("_text").rlike(r"\S")).alias("emptied"),
+        )
     )

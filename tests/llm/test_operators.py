@@ -137,17 +137,32 @@ def test_contamination_equals_brute_force(spark, documents, texts, no_documents)
 
 
 def test_repeated_line_chunks_go_but_first_ones_stay(documents, texts, no_documents):
-    cut, seen = by_id(line_chunks.with_line_chunks(documents, "text")), set()
-    got = {r.document.doc_id: r for r in line_chunks.remove_repeated_chunks(documents).collect()}
+    got, seen = {r.document.doc_id: r for r in line_chunks.remove_repeated_chunks(documents).collect()}, set()
     for i, text in enumerate(texts):
-        assert text is None or "\n".join(c.text for c in cut[i].chunks) == text
-        kept = [c.text for c in cut[i].chunks or [] if c.lines == 1 or c.text not in seen]
-        seen.update(c.text for c in cut[i].chunks or [] if c.lines > 1)
-        assert got[i].document.text == (None if text is None else "\n".join(kept))
-    assert got[10].n_removed > 0 == got[9].n_removed
+        lines, gone = (text or "").split("\n"), set()
+        for at, pair in enumerate(zip(lines, lines[1:], strict=False)):
+            if pair in seen and "".join(pair).strip():
+                gone |= {at, at + 1}
+            seen.add(pair)
+        assert got[i].document.text == (text and "\n".join(x for at, x in enumerate(lines) if at not in gone))
+        assert got[i].n_removed == len(gone)
+    assert got[10].n_removed == 12 and got[9].n_removed == 0 and got[10].document.text == "another start"
     assert line_chunks.remove_repeated_chunks(no_documents).count() == 0
 
 
+def test_planted_passages_of_any_length_are_removed(spark):
+    # Made-up documents: each later one has a passage of the first between lines of its own.
+    source = [f"line {n} of the source" for n in range(40)]
+    rows, want = [(0, "\n".join(source))], {0: "\n".join(source)}
+    for i in range(1, 121):
+        length, at = 2 + i % 4, i * 7 % 35
+        before, after = [f"{i} before {n}" for n in range(i % 3)], [f"{i} after {n}" for n in range(2)]
+        rows.append((i, "\n".join(before + source[at : at + length] + after)))
+        want[i] = "\n".join(before + after)
+    df = spark.createDataFrame(rows, "doc_id int, text string").repartition(3)
+    assert {r.document.doc_id: r.document.text for r in line_chunks.remove_repeated_chunks(df).collect()} == want
+
+
 def test_fingerprints_estimate_weighted_similarity(documents, texts, no_documents):
     got = by_id(fingerprints.edited_fingerprints(documents))
     assert got[6].fingerprint == got[7].fingerprint and got[6].near_next == 1.0
