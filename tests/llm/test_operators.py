@@ -207,6 +207,21 @@ def test_common_passages_are_answered_by_the_latest_message_before(spark):
     assert {r.conversation_id for r in got.values()} == {0}
 
 
+def test_common_replies_stay_in_the_thread_they_quote(spark):
+    # Made-up mail: the threads differ only in their first and last messages, and are sent side by side.
+    rows = []
+    for n in range(30):
+        turns = [f"question {n}", "Yes.", "Thanks!", f"bye {n}"]
+        for t, text in enumerate(turns):
+            quoted = [f"{'>' * back} {turns[t - back]}" for back in range(1, t + 1)]
+            rows.append((n * 10 + t, t, "\n".join([text, *quoted])))
+    df = spark.createDataFrame(rows, "message_id int, sent_at int, text string").repartition(5)
+    got = {r.message_id: r for r in quotations.rebuild_conversations(df).collect()}
+    assert {i: (r.conversation_id, r.turn, r.reply_to) for i, r in got.items()} == {
+        n * 10 + t: (n * 10, t + 1, n * 10 + t - 1 if t else None) for n in range(30) for t in range(4)
+    }
+
+
 def test_loosely_alike_copies_are_grouped_as_by_brute_force(spark):
     # Made-up copies of one text, each with its own share of changed words.
     rng, base = np.random.default_rng(3), [f"w{i}" for i in range(150)]
