@@ -6,6 +6,7 @@ import os
 import re
 from collections import Counter
 
+import corpus_pipeline
 import numpy as np
 import pytest
 from adlens.llm import (
@@ -163,6 +164,14 @@ def test_planted_passages_of_any_length_are_removed(spark):
     assert {r.document.doc_id: r.document.text for r in line_chunks.remove_repeated_chunks(df).collect()} == want
 
 
+def test_exact_copies_leave_no_fragments(spark):
+    # Made-up documents of one to nine lines, some with blank lines, each followed by two copies.
+    texts = [("\n\n\n\n" if i % 3 == 2 else "\n").join(f"{i} says {n}" for n in range(1 + i % 9)) for i in range(60)]
+    df = spark.createDataFrame(list(enumerate(texts * 3)), "doc_id int, text string").repartition(3)
+    left = {r.doc_id: r.text for r in corpus_pipeline.drop_repeated_lines(spark, df, "").collect()}
+    assert left == {i: text for i, text in enumerate(texts * 3) if i < 60 or "\n" not in text}
+
+
 def test_fingerprints_estimate_weighted_similarity(documents, texts, no_documents):
     got = by_id(fingerprints.edited_fingerprints(documents))
     assert got[6].fingerprint == got[7].fingerprint and got[6].near_next == 1.0
