@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from adlens.operators import ctr, selection
 from adlens.plans import ctr as plans
-from conftest import assert_same_rows
+from comparing import assert_same_rows
 
 CASES = [
     ("ctr_by_ad", plans.CTR_BY_AD_SQL),

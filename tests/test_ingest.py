@@ -18,7 +18,7 @@ from adlens.operators import loading
 from adlens.plans import ingest
 from adlens.sources.catalog import Warehouse
 from adlens.sources.tables import Tables
-from conftest import assert_same_rows, normalized_rows
+from comparing import assert_same_rows, normalized_rows
 
 SQL_CASES = [
     ("match_file_choice", ingest.MATCH_FILE_CHOICE_SQL),

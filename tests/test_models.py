@@ -16,7 +16,7 @@ from adlens.plans import models as plans
 from adlens.plans import ctr as ctr_plans
 from adlens.plans import scoring
 from adlens.sources.models import CtrModel, load_model, save_model
-from conftest import assert_same_rows, normalized_rows
+from comparing import assert_same_rows, normalized_rows
 
 COLORS = ("RED", "WHITE", "GRAY", "BLUE", "GREEN")
 MODELS = ("ORVANTA", "KESTRA", "KESTRELLA", "LUMIO")

@@ -9,7 +9,7 @@ from adlens.session import new_run_folder
 from adlens.sources.catalog import Warehouse
 from adlens.sources.tables import Tables
 from adlens.streaming import ctr
-from conftest import normalized_rows
+from comparing import normalized_rows
 from pyspark.sql import functions as F
 
 
