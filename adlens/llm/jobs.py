@@ -11,7 +11,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import contamination, fingerprints, line_chunks, near_duplicates, pieces, repeated_spans, token_counts, token_files, toxicity
+from adlens.llm import (
+    contamination,
+    exact_copies,
+    fingerprints,
+    line_chunks,
+    near_duplicates,
+    phrases,
+    pieces,
+    repeated_spans,
+    token_counts,
+    token_files,
+    toxicity,
+    whitening,
+)
 from adlens.session import new_run_folder
 from adlens.sources.tables import read_table
 
@@ -116,3 +129,18 @@ def token_file_index(spark: SparkSession, root: str, path: str | None = None) ->
 def documents_without_repeated_strings(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without strings of 50 bytes that an earlier one has."""
     return repeated_spans.remove_repeated_strings(read_table(spark, root, "documents")).drop("kept")
+
+
+def common_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """Each language's 2,000 phrases of two or three words that keep together most."""
+    return phrases.mine_phrases(read_table(spark, root, "documents"), longest=3, least=10, most=2000)
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every usable embedding on the four leading components of all different ones."""
+    return whitening.whiten(read_table(spark, root, "embeddings"), components=4)
+
+
+def exact_document_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents have the same text but for the case of A-Z, and which one of them stays."""
+    return exact_copies.exact_copies(read_table(spark, root, "documents"))
