@@ -2,14 +2,18 @@
 
 Texts are dealt into shards, which are scanned in turns.  A scan counts phrases of
 all lengths at once: words from the start, and a longer phrase as soon as the two
-phrases it is made of (without its last and without its first word) have both been
-seen often enough.  Such a phrase is counted in every shard once, so each runs
-through one full cycle from where it began.  Scans end when no shard is left that
-was last read before some phrase became frequent.
-
-Which phrases are frequent is kept as bits by checksum, of a fixed size.  Phrases
-that share a bit with a frequent one may be counted without need, never left out:
-whether a shard has counted a phrase follows from the bits that it was read with.
+phrases it is made of (without its last and without its first word) have both reached
+the threshold.  Such a phrase is counted in every shard once, so each runs through one
+full cycle from where it began.  Scans end when no shard is left that was last read
+before some phrase reached the threshold.
+
+The threshold holds for a shard: its share of the occurrences wanted in all.  A phrase
+that has these has its share in at least one shard, so none is missed, and counts of
+earlier shards need not be added up again after each scan.
+
+Which phrases reached it is kept as bits by checksum, of a fixed size.  Phrases that
+share a bit with such a one may be counted without need, never left out: whether a
+shard has counted a phrase follows from the bits that it was read with.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ from __future__ import annotations
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -36,7 +41,7 @@ _DEALT = 64  # groups in which phrases are ranked before the best of all are
 _BREAK = b"."
 _NORMAL = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz" + 9 * _BREAK)
 
-Bits = list[np.ndarray]  # for each length from 1: the bits of its frequent phrases
+Bits = list[np.ndarray]  # for each length from 1: the bits of phrases that reached the threshold
 
 
 def _is_marked(packed: np.ndarray, sums: np.ndarray) -> np.ndarray:
@@ -130,22 +135,16 @@ def phrase_counts(texts: DataFrame, folder: str, longest: int, least: int, shard
             _scan(stored.where(F.col("shard") == shard).select("lang", "text"), longest, now, read_with[shard]).write.partitionBy("size").parquet(path)
             read_with[shard] = now
             scans.append(spark.read.schema("lang string, phrase string, a bigint, size int").parquet(path))
-            marks = [_frequent(scans, size, least) for size in range(1, longest)]
+            marks = [bits | _reaching(scans[-1], size, -(-least // shards)) for size, bits in enumerate(now, 1)]
             if any((a != b).any() for a, b in zip(now, marks, strict=True)):
                 now = marks
         if all(bits is now for bits in read_with):
-            return _together(scans)
+            every = reduce(DataFrame.union, scans)
+            return every.groupBy("lang", "size", "phrase").agg(F.sum("a").alias("a"))
 
 
-def _together(scans: list[DataFrame]) -> DataFrame:
-    every = scans[0]
-    for scan in scans[1:]:
-        every = every.union(scan)
-    return every.groupBy("lang", "size", "phrase").agg(F.sum("a").alias("a"))
-
-
-def _frequent(scans: list[DataFrame], size: int, least: int) -> np.ndarray:
-    found = _together([scan.where(F.col("size") == size) for scan in scans]).where(F.col("a") >= least)
+def _reaching(counts: DataFrame, size: int, least: int) -> np.ndarray:
+    found = counts.where((F.col("size") == size) & (F.col("a") >= least))
     return marked(found.select(F.crc32(F.concat_ws(" ", "lang", "phrase")).alias("sum")), "sum", FILTER_BITS)
 
 
