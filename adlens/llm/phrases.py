@@ -11,9 +11,10 @@ The threshold holds for a shard: its share of the occurrences wanted in all.  A
 that has these has its share in at least one shard, so none is missed, and counts of
 earlier shards need not be added up again after each scan.
 
-Which phrases reached it is kept as bits by checksum, of a fixed size.  Phrases that
-share a bit with such a one may be counted without need, never left out: whether a
-shard has counted a phrase follows from the bits that it was read with.
+Which phrases reached it is kept as bits by hash, of a fixed size.  Phrases that share
+a bit with such a one may be counted without need, never left out: whether a shard has
+counted a phrase follows from the bits that it was read with.  In the same way most of
+the rare phrases are put aside before texts of phrases are sent between tasks.
 """
 
 from __future__ import annotations
@@ -26,34 +27,37 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlens.llm.marks import looker, marked
-from adlens.llm.words import row_slices
+from adlens.llm.words import mix, row_slices
 from adlens.session import new_run_folder
 
-FILTER_BITS = 1 << 25
+FILTER_BITS = 1 << 26
+_TEXT_BYTES = 8 << 20  # counted together
 _UNKNOWN = "und"
 _DEALT = 64  # groups in which phrases are ranked before the best of all are
+_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 # Bytes as phrases have them: small letters, and one mark for all that ends a piece.
 _BREAK = b"."
 _NORMAL = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz" + 9 * _BREAK)
 
-Bits = list[np.ndarray]  # for each length from 1: the bits of phrases that reached the threshold
+_COUNTS = "lang string, size int, mark bigint, phrase string, a bigint"
 
 
-def _is_marked(packed: np.ndarray, sums: np.ndarray) -> np.ndarray:
-    flags = np.zeros(len(sums), bool)
-    flags[looker(packed)(sums)] = True
+def _are_marked(packed: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    flags = np.zeros(len(marks), bool)
+    flags[looker(packed)(marks)] = True
     return flags
 
 
 def count_phrases(
-    language: str, texts: list[bytes], longest: int, now: Bits, before: Bits | None
-) -> Iterator[tuple[int, list[bytes], np.ndarray]]:
-    """Length, phrases and their counts in ``texts``, of phrases active now but not ``before``.
+    language: str, texts: list[bytes], longest: int, now: np.ndarray, before: np.ndarray | None
+) -> Iterator[tuple[int, np.ndarray, pa.Array, np.ndarray]]:
+    """Length, hashes, phrases and their counts in ``texts``, of phrases active now but not ``before``.
 
     ``before`` is None where the texts haven't been read yet.
     """
@@ -61,12 +65,14 @@ def count_phrases(
     breaks = numbers[_BREAK]
     tokens = _BREAK.join(texts).translate(_NORMAL).replace(_BREAK, b" . ").split()
     words = np.fromiter(map(numbers.__getitem__, tokens), np.int64, len(tokens))
+    del tokens
+    start = zlib.crc32(language.encode())
+    word_marks = mix(np.fromiter((zlib.crc32(word, start) for word in numbers), np.uint64, len(numbers)))
+    vocabulary = pa.array(list(numbers), pa.binary())
     # At each place: the number of the phrase that starts there, and whether it is active.
-    vocabulary = list(numbers)
-    names, phrase = vocabulary, words
+    names, marks, phrase = vocabulary, word_marks, words
     active = words != breaks
     done = active if before is not None else np.zeros_like(active)
-    start = zlib.crc32(f"{language} ".encode())
     for size in range(1, longest + 1):
         if size > 1:
             pairs = phrase[:-1] * len(vocabulary) + words[size - 1 :]
@@ -74,88 +80,97 @@ def count_phrases(
             phrase = np.full(len(pairs), -1)
             phrase[active] = inverse
             heads, ends = np.divmod(found, len(vocabulary))
-            names = [names[a] + b" " + vocabulary[b] for a, b in zip(heads.tolist(), ends.tolist(), strict=True)]
+            names = pc.binary_join_element_wise(names.take(pa.array(heads)), vocabulary.take(pa.array(ends)), b" ")
+            marks = mix(marks[heads] * _BASE + word_marks[ends])
         new = np.bincount(phrase[active & ~done], minlength=len(names))
         seen = np.flatnonzero(new)
         if len(seen):
-            yield size, [names[i] for i in seen.tolist()], new[seen]
+            yield size, marks[seen], names.take(pa.array(seen)), new[seen]
         if size == longest or not active.any():
             return
-        sums = np.fromiter((zlib.crc32(name, start) for name in names), np.int64, len(names))
-        often = active & _is_marked(now[size - 1], sums)[phrase]
+        often = active & _are_marked(now, marks)[phrase]
         active = often[:-1] & often[1:]
         if before is not None:
-            often = done & _is_marked(before[size - 1], sums)[phrase]
+            often = done & _are_marked(before, marks)[phrase]
             done = often[:-1] & often[1:]
         else:
             done = np.zeros_like(active)
 
 
-def _scan(shard: DataFrame, longest: int, now: Bits, before: Bits | None) -> DataFrame:
-    """Counts of the phrases that became active since the shard was last read."""
+def _scan(shard: DataFrame, longest: int, now: np.ndarray, before: np.ndarray | None) -> DataFrame:
+    """Counts of the phrases that became active since the shard was last read, in parts."""
 
     def scan(batches):
         for batch in batches:
-            for low, high in row_slices(batch.column(1)):
+            for low, high in row_slices(batch.column(1), _TEXT_BYTES):
                 texts: dict[str, list[bytes]] = {}
                 part = batch.slice(low, high - low)
                 for language, text in zip(part.column(0).to_pylist(), part.column(1).cast(pa.binary()).to_pylist(), strict=True):
                     texts.setdefault(language, []).append(text)
                 for language, bodies in texts.items():
-                    for size, names, counts in count_phrases(language, bodies, longest, now, before):
+                    for size, marks, names, counts in count_phrases(language, bodies, longest, now, before):
                         columns = [
-                            pa.array([language] * len(names), pa.string()),
-                            pa.array(np.full(len(names), size, np.int32)),
-                            pa.array(names, pa.binary()).cast(pa.string()),
+                            pa.repeat(language, len(names)),
+                            pa.repeat(pa.scalar(size, pa.int32()), len(names)),
+                            pa.array(marks.view(np.int64)),
+                            names.cast(pa.string()),
                             pa.array(counts),
                         ]
-                        yield pa.RecordBatch.from_arrays(columns, ["lang", "size", "phrase", "a"])
+                        yield pa.RecordBatch.from_arrays(columns, ["lang", "size", "mark", "phrase", "a"])
 
-    found = shard.mapInArrow(scan, "lang string, size int, phrase string, a bigint")
-    return found.groupBy("lang", "size", "phrase").agg(F.sum("a").alias("a"))
+    return shard.mapInArrow(scan, _COUNTS)
+
+
+def _reaching(counts: DataFrame, least: int) -> np.ndarray:
+    """Bits of the hashes with ``least`` occurrences or more."""
+    return marked(counts.groupBy("mark").agg(F.sum("a").alias("a")).where(F.col("a") >= least), "mark", FILTER_BITS)
 
 
 def phrase_counts(texts: DataFrame, folder: str, longest: int, least: int, shards: int) -> DataFrame:
-    """``lang``, ``size``, ``phrase`` and count ``a`` of all words, and of all phrases found at least ``least`` times.
+    """``lang``, ``size``, ``phrase`` and count ``a`` of the phrases found at least ``least`` times.
 
-    Rarer phrases may be among them, with counts that are too small.
+    Column ``n`` is the number of words of the language.
     """
     spark = texts.sparkSession
     dealt = texts.withColumn("shard", F.monotonically_increasing_id() % shards)
     dealt.write.partitionBy("shard").parquet(f"{folder}/texts")
     stored = spark.read.schema("lang string, text string, shard int").parquet(f"{folder}/texts")
 
-    now: Bits = [np.zeros(FILTER_BITS // 8, np.uint8) for _ in range(longest - 1)]
-    read_with: list[Bits | None] = [None] * shards
+    now = np.zeros(FILTER_BITS // 8, np.uint8)
+    read_with: list[np.ndarray | None] = [None] * shards
     scans: list[DataFrame] = []
     for turn in count():
         shard = turn % shards
         if read_with[shard] is not now:
             path = f"{folder}/counts-{turn}"
-            _scan(stored.where(F.col("shard") == shard).select("lang", "text"), longest, now, read_with[shard]).write.partitionBy("size").parquet(path)
+            _scan(stored.where(F.col("shard") == shard).select("lang", "text"), longest, now, read_with[shard]).write.parquet(path)
             read_with[shard] = now
-            scans.append(spark.read.schema("lang string, phrase string, a bigint, size int").parquet(path))
-            marks = [bits | _reaching(scans[-1], size, -(-least // shards)) for size, bits in enumerate(now, 1)]
-            if any((a != b).any() for a, b in zip(now, marks, strict=True)):
-                now = marks
+            scans.append(spark.read.schema(_COUNTS).parquet(path))
+            more = now | _reaching(scans[-1].where(F.col("size") < longest), -(-least // shards))
+            now = more if (more != now).any() else now
         if all(bits is now for bits in read_with):
-            every = reduce(DataFrame.union, scans)
-            return every.groupBy("lang", "size", "phrase").agg(F.sum("a").alias("a"))
+            break
+    every = reduce(DataFrame.union, scans)
+    often = _reaching(every, least)
 
+    def keep(batches):
+        look = looker(often)
+        for batch in batches:
+            yield batch.take(pa.array(look(batch.column(2).to_numpy())))
 
-def _reaching(counts: DataFrame, size: int, least: int) -> np.ndarray:
-    found = counts.where((F.col("size") == size) & (F.col("a") >= least))
-    return marked(found.select(F.crc32(F.concat_ws(" ", "lang", "phrase")).alias("sum")), "sum", FILTER_BITS)
+    totals = every.mapInArrow(keep, _COUNTS).groupBy("lang", "size", "phrase").agg(F.sum("a").alias("a"))
+    sizes = every.where("size = 1").groupBy("lang").agg(F.sum("a").alias("n"))
+    return totals.where(F.col("a") >= least).join(sizes, "lang")
 
 
 def _part(words, begin, size):
     return F.array_join(F.slice(words, begin, size), " ")
 
 
-def scored_phrases(totals: DataFrame, least: int) -> DataFrame:
-    """Phrases found ``least`` times that no longer one covers, with their weakest ``cut``."""
-    found = totals.where((F.col("size") > 1) & (F.col("a") >= least)).withColumn("words", F.split("phrase", " "))
-    cuts = found.select("lang", "phrase", "size", "a", "words", F.explode(F.sequence(F.lit(1), F.col("size") - 1)).alias("k"))
+def scored_phrases(totals: DataFrame) -> DataFrame:
+    """Phrases of two words and more that no longer one covers, with their weakest ``cut``."""
+    found = totals.where(F.col("size") > 1).withColumn("words", F.split("phrase", " "))
+    cuts = found.select("lang", "phrase", "size", "a", "n", "words", F.explode(F.sequence(F.lit(1), F.col("size") - 1)).alias("k"))
     left = totals.select("lang", F.col("phrase").alias("head"), F.col("a").alias("l"))
     right = totals.select("lang", F.col("phrase").alias("tail"), F.col("a").alias("r"))
     exact = {x: F.col(x).cast("decimal(15,0)") for x in "alr"}
@@ -167,7 +182,7 @@ def scored_phrases(totals: DataFrame, least: int) -> DataFrame:
         .withColumn("above", exact["a"] * exact["a"] * F.lit(1_000_000).cast("decimal(7,0)"))
         .withColumn("below", exact["l"] * exact["r"])
         .withColumn("score", F.expr("above div below"))
-        .groupBy("lang", "phrase", "a")
+        .groupBy("lang", "phrase", "a", "n")
         .agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
     )
     inner = F.flatten(
@@ -210,18 +225,17 @@ def mine_phrases(
         F.coalesce(F.col(language_column).cast("string"), F.lit(_UNKNOWN)).alias("lang"), F.col(text_column).alias("text")
     ).where("text is not null")
     counts = phrase_counts(texts, folder, longest, least, shards)
-    counts.where((F.col("a") >= least) | (F.col("size") == 1)).write.parquet(f"{folder}/totals")
+    counts.write.parquet(f"{folder}/totals")
     totals = documents.sparkSession.read.parquet(f"{folder}/totals")
 
-    best = scored_phrases(totals, least)
+    best = scored_phrases(totals)
     order = (F.desc("score"), F.desc("a"), F.asc("phrase"))
     ranked = (
-        best.select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
+        best.select("lang", "phrase", "a", "n", "cut.l", "cut.r", "cut.score")
         .withColumn("group", F.pmod(F.xxhash64("phrase"), F.lit(_DEALT)))
         .withColumn("rank", F.row_number().over(Window.partitionBy("lang", "group").orderBy(*order)))
         .where(F.col("rank") <= most)
         .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)).cast("bigint"))
         .where(F.col("rank") <= most)
     )
-    sizes = totals.where("size = 1").groupBy("lang").agg(F.sum("a").alias("n"))
-    return ranked.join(sizes, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    return ranked.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")

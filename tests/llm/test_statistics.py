@@ -66,10 +66,10 @@ def test_phrases_of_nothing(spark, no_documents):
 
 
 def test_scores_are_exact_beyond_64_bits(spark):
-    totals = [("en", 1, "a", 3 * 10**12), ("en", 1, "b", 3 * 10**12 + 1), ("en", 2, "a b", 2 * 10**12 + 1)]
-    counts = spark.createDataFrame(totals, "lang string, size int, phrase string, a bigint")
+    totals = [("en", 1, "a", 3 * 10**12, 1), ("en", 1, "b", 3 * 10**12 + 1, 1), ("en", 2, "a b", 2 * 10**12 + 1, 1)]
+    counts = spark.createDataFrame(totals, "lang string, size int, phrase string, a bigint, n bigint")
     a, left, right = 2 * 10**12 + 1, 3 * 10**12, 3 * 10**12 + 1
-    assert phrases.scored_phrases(counts, 10).first().cut.score == 1_000_000 * a * a // (left * right)
+    assert phrases.scored_phrases(counts).first().cut.score == 1_000_000 * a * a // (left * right)
 
 
 def test_cross_products_are_exact():
