@@ -48,6 +48,16 @@ _NORMAL = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\v\f\r", b"abcdefgh
 _COUNTS = "lang string, size int, mark bigint, phrase string, a bigint"
 
 
+class _Sent:
+    """Bits on their way to the tasks: mostly zeros, so they are sent compressed."""
+
+    def __init__(self, packed: np.ndarray):
+        self.data = zlib.compress(packed, 1)
+
+    def bits(self) -> np.ndarray:
+        return np.frombuffer(zlib.decompress(self.data), np.uint8)
+
+
 def _are_marked(packed: np.ndarray, marks: np.ndarray) -> np.ndarray:
     flags = np.zeros(len(marks), bool)
     flags[looker(packed)(marks)] = True
@@ -100,7 +110,10 @@ def count_phrases(
 def _scan(shard: DataFrame, longest: int, now: np.ndarray, before: np.ndarray | None) -> DataFrame:
     """Counts of the phrases that became active since the shard was last read, in parts."""
 
+    sent = _Sent(now), None if before is None else _Sent(before)
+
     def scan(batches):
+        now, before = (x and x.bits() for x in sent)
         for batch in batches:
             for low, high in row_slices(batch.column(1), _TEXT_BYTES):
                 texts: dict[str, list[bytes]] = {}
@@ -151,10 +164,10 @@ def phrase_counts(texts: DataFrame, folder: str, longest: int, least: int, shard
         if all(bits is now for bits in read_with):
             break
     every = reduce(DataFrame.union, scans)
-    often = _reaching(every, least)
+    often = _Sent(_reaching(every, least))
 
     def keep(batches):
-        look = looker(often)
+        look = looker(often.bits())
         for batch in batches:
             yield batch.take(pa.array(look(batch.column(2).to_numpy())))
 
