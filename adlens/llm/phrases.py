@@ -159,12 +159,12 @@ def phrase_counts(texts: DataFrame, folder: str, longest: int, least: int, shard
             _scan(stored.where(F.col("shard") == shard).select("lang", "text"), longest, now, read_with[shard]).write.parquet(path)
             read_with[shard] = now
             scans.append(spark.read.schema(_COUNTS).parquet(path))
-            more = now | _reaching(scans[-1].where(F.col("size") < longest), -(-least // shards))
+            more = now | _reaching(scans[-1], -(-least // shards))
             now = more if (more != now).any() else now
         if all(bits is now for bits in read_with):
             break
     every = reduce(DataFrame.union, scans)
-    often = _Sent(_reaching(every, least))
+    often = _Sent(now)
 
     def keep(batches):
         look = looker(often.bits())
