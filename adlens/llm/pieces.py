@@ -33,9 +33,10 @@ from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 from adlens.llm.words import row_slices
 
 SPACE = "▁"  # stands for a space inside pieces
-_REMEMBERED_WORDS = 300_000
-_REMEMBERED_PARTS = 600_000
-_REMEMBERED_PAIRS = 400_000
+_REMEMBERED_WORDS = 200_000
+_REMEMBERED_PARTS = 100_000
+_REMEMBERED_PAIRS = 250_000
+_LONG = 100  # characters; results of longer arguments are not remembered
 _RUNS = re.compile(r"\w+|\W")  # between these, pieces seldom reach across
 
 
@@ -48,6 +49,8 @@ class _Memory(dict):
 
     def __missing__(self, key):
         value = self.compute(key)
+        if len(key) > _LONG:
+            return value
         if len(self) >= self.limit:
             self.clear()
         self[key] = value
@@ -165,6 +168,8 @@ class PieceEncoder:
                 parts[-1] += run
             else:
                 parts.append(run)
+        if len(parts) == 1:  # remembered as a word
+            return self._part(parts[0])
         return b"".join(map(self.part_ids.__getitem__, parts))
 
     def encode(self, text: str) -> bytes:

@@ -7,8 +7,10 @@ Spark writes the files, so a lost executor's part is written again.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -22,7 +24,13 @@ from adlens.llm import range_coder
 from adlens.llm.words import row_slices
 
 SEGMENT_IDS = 1 << 22
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 200_000
+_LONG = 40  # characters; longer words are not remembered
+_TOGETHER = 1_000  # words that are encoded in one call
+_MARK = "\x01"
+_BETWEEN = f" {_MARK} "  # stands between them, a token that no word without this character has
+_PART = 1 << 16  # characters of a long word that are encoded in one call, and up to the next digit
+_LONG_PARTS = re.compile(f"(?s).{{{_PART}}}[^0-9]*[0-9]?|.+")
 _SEGMENT = pa.schema(
     [
         ("shard", pa.int32()),
@@ -42,27 +50,56 @@ _SEGMENT_DDL = (
 
 
 class WordTokenizer:
-    """Ids of texts for tokenizers that drop white space, word by word, remembering words."""
+    """Ids of texts for tokenizers that drop white space, word by word, remembering words.
+
+    What it remembers is bounded in bytes: short words only, and a number of them.  Long
+    runs without a space are encoded in parts, cut after digits, which always are tokens
+    of their own.  Only a single run of letters is ever encoded as a whole.
+    """
 
     def __init__(self, tokenizer: str):
         self.library = Tokenizer.from_str(tokenizer)
         self.library.no_padding()
         self.library.no_truncation()
-        if self.library.encode("a b", add_special_tokens=False).ids != [
-            i for w in "ab" for i in self.library.encode(w, add_special_tokens=False).ids
-        ]:
-            raise ValueError("only tokenizers that drop white space are supported")
+        if self._ids("a b 1c" + _BETWEEN) != [i for w in ("a", "b", "1", "c", _BETWEEN) for i in self._ids(w)]:
+            raise ValueError("only tokenizers that drop white space and split digits from letters are supported")
+        (self.between,) = self._ids(_BETWEEN)
         self.words: dict[str, bytes] = {}
 
+    def _ids(self, text: str) -> list[int]:
+        return self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _long(self, word: str) -> bytes:
+        parts = _LONG_PARTS.findall(word) if len(word) > _PART else [word]
+        return b"".join(np.array(self._ids(part), np.uint16).tobytes() for part in parts)
+
+    def _together(self, words: list[str]) -> list[bytes]:
+        ids = np.array(self._ids(_BETWEEN.join(words)), np.uint16)
+        ends = [*np.flatnonzero(ids == self.between).tolist(), len(ids)]
+        return [ids[a:b].tobytes() for a, b in zip([0, *(e + 1 for e in ends)], ends, strict=False)]
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as 16-bit integers; null counts as empty."""
         cut = [(t or "").split(" ") for t in texts]
-        new = list({w for words in cut for w in words}.difference(self.words))
-        found = self.library.encode_batch_fast(new, add_special_tokens=False)
+        new = {w for words in cut for w in words}.difference(self.words)
         if len(self.words) + len(new) > _REMEMBERED_WORDS:
             self.words = {w: self.words[w] for words in cut for w in words if w in self.words}
-        self.words.update(zip(new, (np.array(e.ids, np.uint16).tobytes() for e in found), strict=True))
-        return [b"".join(map(self.words.__getitem__, words)) for words in cut]
+        long = [w for w in new if len(w) > _LONG or _MARK in w]
+        short = list(new.difference(long))
+        for at in range(0, len(short), _TOGETHER):
+            group = short[at : at + _TOGETHER]
+            self.words.update(zip(group, self._together(group), strict=True))
+        self.words.update((w, self._long(w)) for w in long)
+        found = [b"".join(map(self.words.__getitem__, words)) for words in cut]
+        for word in long:
+            del self.words[word]
+        return found
+
+
+@lru_cache(maxsize=1)
+def _word_tokenizer(tokenizer: str) -> WordTokenizer:
+    """One for all tasks of a worker, so that words are learned once."""
+    return WordTokenizer(tokenizer)
 
 
 def write_token_files(
@@ -75,7 +112,7 @@ def write_token_files(
     tokenizer = Path(tokenizer_path).read_text(encoding="utf-8")
 
     def segments(batches):
-        encoder, end = WordTokenizer(tokenizer), np.uint16(end_id).tobytes()
+        encoder, end = _word_tokenizer(tokenizer), np.uint16(end_id).tobytes()
         shard, written = TaskContext.get().partitionId(), 0
         names: list[int | None] = []
         held: list[bytes] = []

@@ -33,7 +33,10 @@ INSULT, THREAT, TARGET, NEGATION, REPORT, OTHER = "insult", "threat", "target",
 
 # Words of English, German, French and Spanish for the symbols that are not learned.
 WORDS = {
-    THREAT: "kill hurt destroy töten umbringen vernichten tuer détruire matar destruir",
+    THREAT: "kill kills killed killing hurt hurts hurting destroy destroys destroyed destroying "
+    "töten töte tötest tötet getötet umbringen umbringe umgebracht vernichten vernichte vernichtet "
+    "tuer tué tuerai tuera détruire détruis détruit détruirai "
+    "matar mato mataré matará matado matando destruir destruyo destruiré destruido",
     TARGET: "you your yourself u du dich dir dein ihr euch tu toi vous votre tú ti vosotros usted",
     NEGATION: "not no never nor isn't aren't nicht kein keine nie pas jamais nunca ni tampoco",
     REPORT: "said says called wrote quoted sagte schrieb nannte dit écrit appelé dijo escribió llamó",
@@ -139,13 +142,13 @@ def learn_insults(
     least: int = 6,
     share: float = 0.01,
     purity: float = 0.9,
-    most: int = 5000,
 ) -> list[str]:
     """Beginnings of words, 4 to 9 letters long, that mark texts with label 1.
 
     Each is in at least ``least`` such texts and a ``share`` of them all, and these are a
-    share of ``purity`` of all texts with it.  Equal texts count once.  The ``most``
-    frequent are kept, and of nested ones the shortest.
+    share of ``purity`` of all texts with it.  Equal texts count once.  The ``share`` keeps out
+    the rare words of a text that has been copied and edited many times.  Of nested
+    beginnings the shortest is kept; the labelled texts bound their number.
     """
     labelled = labelled.dropDuplicates([text])
     enough = max(least, share * labelled.where(F.col(label) == 1).count())
@@ -158,8 +161,6 @@ def learn_insults(
         .groupBy("stem")
         .agg(F.sum("label").alias("toxic"), F.count(F.lit(1)).alias("all"))
         .where((F.col("toxic") >= enough) & (F.col("toxic") >= purity * F.col("all")))
-        .orderBy(F.desc("toxic"), "stem")
-        .limit(most)
     )
     kept: set[str] = set()
     for stem in sorted((r.stem for r in found.collect()), key=len):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from collections import Counter
+from pathlib import Path
 
 import corpus_pipeline
 import numpy as np
@@ -61,6 +62,20 @@ def test_token_counts_equal_the_library(documents, texts, chunk):
     assert [got[i].n for i in range(len(texts))] == [len(library.encode(t or "")) for t in texts]
 
 
+def test_word_tokenizer_equals_the_library_on_odd_and_long_words():
+    from tokenizers import Tokenizer
+
+    spec = Path(path("word_bpe_49k.json")).read_text(encoding="utf-8")
+    library, words = Tokenizer.from_str(spec), token_files.WordTokenizer(spec)
+    rng = np.random.default_rng(4)
+    odd = ["".join(rng.choice(list("abXY012 \n\t'sé́日+/=.<|>\x01"), 200)) for _ in range(300)]
+    long = "".join(rng.choice(list("abcXYZ0123456789+/"), 300_000))
+    texts = [None, "", "x<|endoftext|>y", long, "it's 5's \x01 a\x01", *odd]
+    ids = [np.frombuffer(found, np.uint16).tolist() for found in words.encode(texts)]
+    assert ids == [library.encode(text or "", add_special_tokens=False).ids for text in texts]
+    assert long not in words.words
+
+
 def test_range_coder_round_trip_and_damage():
     rng = np.random.default_rng(7)
     for ids in (np.zeros(0, int), np.array([65_534]), rng.integers(0, 65_535, 5_000), np.tile(rng.integers(0, 900, 70), 90)):
@@ -186,6 +201,7 @@ def test_clauses_weigh_more_with_a_target_and_less_when_taken_back(spark):
     weigh = scorer.score
     assert weigh("you dolt") > weigh("dolt") > weigh("not a dolt") == weigh("she said dolt") > weigh("")
     assert weigh("I will hurt you") > 0 == weigh("it may hurt") == weigh(None)
+    assert all(weigh(threat) > 0 for threat in ("I am killing you", "he destroyed you", "ich töte dich", "je vous tuerai"))
     rows = [(i, f"some plain words {'dolts' if i % 4 == 0 else 'here'} {i}", int(i % 4 == 0)) for i in range(80)]
     model = toxicity.fit(spark.createDataFrame(rows, "doc_id int, text string, toxic int"))
     new = spark.createDataFrame([("what dolts",), ("what a day",), (None,)], "text string")
