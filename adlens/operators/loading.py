@@ -2,8 +2,9 @@
 
 A listed feed file is loaded once, under the smallest campaign id among its
 listings; a file already present in exposures, or with no campaign in any
-listing, is skipped.  Rejected lines go to the quarantine, and files that
-cannot be loaded are written to the load report.
+listing, is skipped.  If a later listing names a smaller id, the file's rows
+move there.  Rejected lines go to the quarantine, and files that cannot be
+loaded are written to the load report.
 """
 
 from __future__ import annotations
@@ -48,29 +49,36 @@ def new_exposures(
     stored_exposures: DataFrame,
     first_id: int,
     handled_lines: DataFrame | None = None,
+    keep_waiting: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Decoded rows and rejected lines of the files still to load.
 
     A line delivered more than once counts once, and lines in ``handled_lines``
     (``source_file``, ``line_no``) are left out, so a file may arrive in parts.
+    With ``keep_waiting``, files that no listing gives a campaign yet are decoded
+    too, and their rows have none.  Lines are decoded before repeats are dropped,
+    so raw lines are never shuffled for that.
     Ids start at ``first_id`` and are unique within the load
     (``monotonically_increasing_id`` needs no shuffle or single task).
     """
-    todo = files_to_load(feed_files, stored_exposures).withColumnRenamed(
-        "file_name", "source_file"
-    )
-    lines = feed_lines.join(todo.select("source_file"), "source_file", "left_semi")
-    lines = lines.dropDuplicates(LINE_KEY)
-    if handled_lines is not None:
-        lines = lines.join(handled_lines, LINE_KEY, "left_anti")
+    if keep_waiting:
+        loaded = stored_exposures.select("source_file").distinct()
+        lines = feed_lines.join(loaded, "source_file", "left_anti")
+    else:
+        todo = files_to_load(feed_files, stored_exposures).select(F.col("file_name").alias("source_file"))
+        lines = feed_lines.join(todo, "source_file", "left_semi")
     classified = decode.classify_lines(lines, match_lines)
+    events = decode.decoded_events(classified).dropDuplicates(LINE_KEY)
+    rejects = decode.rejected_lines(classified).dropDuplicates(LINE_KEY)
+    if handled_lines is not None:
+        events = events.join(handled_lines, LINE_KEY, "left_anti")
+    owners = decode.file_campaigns(feed_files).withColumnRenamed("file_name", "source_file")
     events = (
-        decode.decoded_events(classified)
-        .join(todo, "source_file")
+        events.join(owners, "source_file", "left")
         .withColumn("id", F.lit(first_id) + F.monotonically_increasing_id())
         .select(*LOADED_COLUMNS)
     )
-    return events, decode.rejected_lines(classified)
+    return events, rejects
 
 
 def load_report(feed_files: DataFrame, match_lines: DataFrame) -> DataFrame:
@@ -94,6 +102,7 @@ def load_feeds(
     feed_lines: DataFrame,
     match_lines: DataFrame,
     stored_exposures: DataFrame | None = None,
+    keep_waiting: bool = False,
 ) -> DataFrame:
     """Append every not-yet-loaded feed to the warehouse and return the rows added.
 
@@ -102,8 +111,11 @@ def load_feeds(
     quarantined itself is told by file and line number, so later parts of a file
     are added and repeated ones are not.  Quarantine rows are appended first, then
     exposures, so a rerun after a failure at any point adds no duplicate row.
+    With ``keep_waiting``, rows of files without a campaign are stored without one and
+    move to it when a listing names it; they are not among the rows returned.
     """
     warehouse.ensure("campaigns", "exposures", "quarantine", "load_reports")
+    warehouse.move_exposures(decode.file_campaigns(feed_files))
     own = warehouse.table("exposures")
     elsewhere = own.limit(0) if stored_exposures is None else stored_exposures
     elsewhere = elsewhere.select("id", "source_file")
@@ -111,7 +123,7 @@ def load_feeds(
     first_id = 1 if max_id is None else int(max_id) + 1
 
     events, rejects = new_exposures(
-        feed_files, feed_lines, match_lines, elsewhere, first_id, own.select(*LINE_KEY)
+        feed_files, feed_lines, match_lines, elsewhere, first_id, own.select(*LINE_KEY), keep_waiting
     )
     quarantined = warehouse.table("quarantine").select(*LINE_KEY)
     warehouse.append("quarantine", rejects.join(quarantined, LINE_KEY, "left_anti"))
@@ -123,4 +135,5 @@ def load_feeds(
     )
     warehouse.append("exposures", events)
     loaded = warehouse.table("exposures")
-    return loaded.filter(F.col("id") >= F.lit(first_id)).select(*LOADED_COLUMNS)
+    added = (F.col("id") >= F.lit(first_id)) & F.col("monthly_campaign_id").isNotNull()
+    return loaded.filter(added).select(*LOADED_COLUMNS)

@@ -1,11 +1,13 @@
 """Loading feed deliveries continuously as they land.
 
 Delivered feed lines arrive as files in a folder (one or more per delivery)
-with the columns of ``feed_lines``.  Each micro-batch runs the same load as
-the batch job, which skips lines already in exposures or in the quarantine;
-together with the stream checkpoint this
-makes every restart resume without loss or repeats, and a redelivered file
-adds nothing.
+with the columns of ``feed_lines``, listings of deliveries in another, with those
+of ``feed_files``.  One stream reads both, so either may come first.  Each
+micro-batch runs the same load as the batch job, which skips lines already in
+exposures or in the quarantine; together with the stream checkpoint this makes
+every restart resume without loss or repeats, and a redelivered file adds
+nothing.  Rows of files that no listing has given a campaign yet are stored
+without one and move when a listing names it.
 """
 
 from __future__ import annotations
@@ -37,25 +39,31 @@ def _start(lines: DataFrame, handle, checkpoint_dir: str, available_now: bool) -
 def start_feed_ingest(
     spark: SparkSession,
     source_dir: str,
+    listing_dir: str,
     warehouse: Warehouse,
-    feed_files: Callable[[], DataFrame],
     match_lines: Callable[[], DataFrame],
     checkpoint_dir: str,
     stored_exposures: Callable[[], DataFrame] | None = None,
     files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Append each micro-batch's newly delivered files to the warehouse exposures.
+    """Append newly delivered lines to the warehouse exposures, under their listings' campaigns.
 
-    ``feed_files`` and ``match_lines`` return the delivery listing and lookup
-    lines as currently known; they are read again for every micro-batch.
+    ``match_lines`` returns the lookup lines as currently known; they are read again
+    for every micro-batch.  Listings are kept in the warehouse's ``listings`` table.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        warehouse.append("listings", batch.filter("listing IS NOT NULL").select("listing.*"))
+        lines = batch.filter("line IS NOT NULL").select("source_file", "line_no", "line")
         stored = stored_exposures() if stored_exposures else None
-        loading.load_feeds(warehouse, feed_files(), batch, match_lines(), stored)
+        loading.load_feeds(warehouse, warehouse.table("listings"), lines, match_lines(), stored, keep_waiting=True)
 
-    return _start(delivered_lines(spark, source_dir, files_per_batch), handle, checkpoint_dir, available_now)
+    listings = spark.readStream.schema(SCHEMAS["feed_files"]).parquet(listing_dir)
+    both = delivered_lines(spark, source_dir, files_per_batch).unionByName(
+        listings.select(F.struct("*").alias("listing")), allowMissingColumns=True
+    )
+    return _start(both, handle, checkpoint_dir, available_now)
 
 
 def start_feed_rejects(
@@ -87,5 +95,5 @@ def quarantined(warehouse: Warehouse) -> DataFrame:
 
 def loaded(warehouse: Warehouse) -> DataFrame:
     return warehouse.table("exposures").select(*loading.LOADED_COLUMNS).filter(
-        F.col("source_file").isNotNull()
+        F.col("monthly_campaign_id").isNotNull()
     )
