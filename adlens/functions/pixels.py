@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 import numpy as np
 
@@ -287,9 +287,31 @@ def resize_bilinear(values: np.ndarray, out_h: int, out_w: int, anti_alias: bool
     return top * (1 - fy) + bottom * fy
 
 
+@lru_cache(maxsize=256)
+def resize_weights(length: int, size: int) -> np.ndarray:
+    """What each of ``length`` samples adds to each of ``size`` resized ones.
+
+    Samples are smoothed when there are more than ``size``, then interpolated linearly.
+    Beyond an edge they mirror without repeating the edge sample.
+    """
+    sigma = max(0.0, (length / size - 1) / 2)
+    kernel = gaussian_kernel(sigma) if sigma else np.ones(1)
+    taps = np.arange(len(kernel)) - len(kernel) // 2
+    at = (np.arange(size) + 0.5) * length / size - 0.5
+    low = np.floor(at).astype(int)
+    weights = np.zeros((size, length))
+    period = max(1, 2 * (length - 1))
+    for neighbour, share in ((0, 1 - (at - low)), (1, at - low)):
+        samples = np.mod(low[:, None] + neighbour + taps, period)
+        samples = np.where(samples >= length, period - samples, samples)
+        np.add.at(weights, (np.arange(size)[:, None], samples), share[:, None] * kernel)
+    return weights
+
+
 def encoder_input(image: Image, size: int = 64) -> np.ndarray:
-    """The image resized to ``size`` x ``size`` x 3 with anti-aliasing, floats in [0, 1]."""
-    return (resize_bilinear(image.rgb, size, size) / 255.0).astype(np.float32)
+    """The image resized to ``size`` x ``size`` x 3 with anti-aliasing, in [0, 1]."""
+    rows, columns = resize_weights(image.height, size), resize_weights(image.width, size)
+    return np.moveaxis(rows @ np.moveaxis(image.rgb / 255.0, 2, 0) @ columns.T, 0, 2)
 
 
 def _box3(values: np.ndarray) -> np.ndarray:

@@ -96,6 +96,19 @@ def load_report(feed_files: DataFrame, match_lines: DataFrame) -> DataFrame:
     return no_campaign.unionByName(incomplete)
 
 
+def quarantine(warehouse: Warehouse, rejects: DataFrame) -> None:
+    """Add rejected lines that aren't in the quarantine yet."""
+    stored = warehouse.table("quarantine").select(*LINE_KEY)
+    warehouse.append("quarantine", rejects.join(stored, LINE_KEY, "left_anti"))
+
+
+def report_files(warehouse: Warehouse, feed_files: DataFrame, match_lines: DataFrame) -> None:
+    """Add files that can't load to the load report, each problem once."""
+    reported = warehouse.table("load_reports").select("file_name", "problem")
+    report = load_report(feed_files, match_lines)
+    warehouse.append("load_reports", report.join(reported, ["file_name", "problem"], "left_anti"))
+
+
 def load_feeds(
     warehouse: Warehouse,
     feed_files: DataFrame,
@@ -125,14 +138,8 @@ def load_feeds(
     events, rejects = new_exposures(
         feed_files, feed_lines, match_lines, elsewhere, first_id, own.select(*LINE_KEY), keep_waiting
     )
-    quarantined = warehouse.table("quarantine").select(*LINE_KEY)
-    warehouse.append("quarantine", rejects.join(quarantined, LINE_KEY, "left_anti"))
-
-    reported = warehouse.table("load_reports").select("file_name", "problem")
-    warehouse.append(
-        "load_reports",
-        load_report(feed_files, match_lines).join(reported, ["file_name", "problem"], "left_anti"),
-    )
+    quarantine(warehouse, rejects)
+    report_files(warehouse, feed_files, match_lines)
     warehouse.append("exposures", events)
     loaded = warehouse.table("exposures")
     added = (F.col("id") >= F.lit(first_id)) & F.col("monthly_campaign_id").isNotNull()

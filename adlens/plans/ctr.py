@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from adlens.operators import audits, ctr, selection
+from adlens.session import new_run_folder
+from adlens.sources.catalog import Warehouse
 from adlens.sources.tables import Tables
 
 # The standard report selection: every campaign of the automobile vertical.
@@ -138,8 +140,11 @@ def orphan_exposures(spark, root):
     return audits.orphan_exposures(t.exposures, t.campaigns)
 
 
-def register_campaigns(spark, root):
-    return audits.campaign_catalog(Tables(spark, root).campaigns)
+def register_campaigns(spark, root, warehouse: str | None = None):
+    """Write the campaign catalog, one row for each natural key, and return it with the registrations."""
+    catalog = audits.campaign_catalog(Tables(spark, root).campaigns)
+    Warehouse(spark, warehouse or new_run_folder(spark, "warehouse")).register_campaigns(catalog)
+    return catalog
 
 
 # ---------------------------------------------------------------------------

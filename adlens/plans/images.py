@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,17 +23,13 @@ def frame_inventory(spark: SparkSession, root: str) -> DataFrame:
     return images.frame_inventory(t.banner_frames, t.campaigns)
 
 
-def import_banner_frames(spark: SparkSession, root: str, warehouse: str | None = None):
-    """Write every usable frame to the managed ``frames`` table, partitioned by campaign.
+def import_frames(target: Warehouse, banner_frames: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Write the campaigns' usable frames to the managed ``frames`` table, and return it.
 
-    Undecodable and non-frame files are written to the load report.  Returns
-    the imported frames table.
+    Undecodable and non-frame files are written to the load report, each once.
     """
-    t = Tables(spark, root)
-    target = Warehouse(spark, warehouse or new_run_folder(spark, "warehouse"))
-    frames = images.banner_frames_of(t.banner_frames, t.campaigns)
     problems = (
-        images.frame_inventory(t.banner_frames, t.campaigns)
+        images.frame_inventory(banner_frames, campaigns)
         .filter(F.col("status") != "frame")
         .select(
             F.col("path").alias("file_name"),
@@ -39,13 +37,21 @@ def import_banner_frames(spark: SparkSession, root: str, warehouse: str | None =
             F.col("monthly_campaign_id").cast("string").alias("detail"),
         )
     )
-    target.append("load_reports", problems)
-    target.overwrite("frames", frames)
+    reported = target.table("load_reports")
+    target.append("load_reports", problems.join(reported, ["file_name", "problem", "detail"], "left_anti"))
+    target.overwrite("frames", images.banner_frames_of(banner_frames, campaigns))
     return target.table("frames").select(
         "monthly_campaign_id", "banner_name", "path", "height", "width", "n_channels", "data"
     )
 
 
+def import_banner_frames(spark: SparkSession, root: str, warehouse: str | None = None):
+    """Import every campaign's usable frames into a warehouse, by default a fresh one."""
+    t = Tables(spark, root)
+    target = Warehouse(spark, warehouse or new_run_folder(spark, "warehouse"))
+    return import_frames(target, t.banner_frames, t.campaigns)
+
+
 def empty_banners(spark, root):
     t = Tables(spark, root)
     return images.empty_banners(t.banner_frames, t.campaigns)
@@ -220,3 +226,24 @@ def projection_encoder(seed: int = 7, output_size: int = 64):
 def frame_embedding(spark, root):
     inputs = visual.encoder_inputs(Tables(spark, root).banner_frames, ["origin"], 64)
     return visual.embed(inputs, projection_encoder(), output_size=64)
+
+
+def block_means(image: np.ndarray) -> np.ndarray:
+    """An example encoder: the mean of each of 8 x 8 blocks, over all channels."""
+    return image.reshape(8, 8, 8, 8, 3).mean(axis=(1, 3, 4)).ravel()
+
+
+def banner_embeddings(
+    spark: SparkSession,
+    root: str,
+    encoder: Callable[[np.ndarray], np.ndarray] = block_means,
+    output_size: int = 64,
+) -> DataFrame:
+    """The mean of each banner's frame embeddings.
+
+    ``encoder`` maps a 64 x 64 x 3 array in [0, 1] to ``output_size`` numbers; another
+    number of them fails the job.  Frames are encoded where they are read.
+    """
+    extractor = visual.FrameExtractor(lambda image: encoder(pixels.encoder_input(image)), output_size)
+    pooled = pooling.pool(banner_frame_vectors(spark, root, extractor=extractor), output_size, "mean")
+    return pooled.select(*pooling.BANNER_KEY, F.array(*(f"feature{i}" for i in range(output_size))).alias("embedding"))

@@ -7,9 +7,11 @@ bytes of each feed line) and ``match_lines`` (the lines of the lookup files).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from adlens.operators import decode, loading
-from adlens.session import new_run_folder
+from adlens.operators import audits, decode, loading
+from adlens.plans.images import import_frames
+from adlens.session import ensure_checkpoint_dir, new_run_folder
 from adlens.sources import lookups as lk
 from adlens.sources.catalog import Warehouse
 from adlens.sources.feeds import parse_feed_lines as parse_lines
@@ -41,8 +43,15 @@ def device_class_map(spark, root):
     return lk.device_class_map(lk.build_lookups(Tables(spark, root).match_lines))
 
 
-def incomplete_feed_stamps(spark, root):
+def _warehouse(spark: SparkSession, path: str | None) -> Warehouse:
+    """The warehouse at ``path``, or a fresh one under the work root."""
+    return Warehouse(spark, path or new_run_folder(spark, "warehouse"))
+
+
+def incomplete_feed_stamps(spark, root, warehouse: str | None = None):
+    """Feed files that can't be decoded, which are also written to the load report."""
     t = Tables(spark, root)
+    loading.report_files(_warehouse(spark, warehouse), t.feed_files, t.match_lines)
     return decode.incomplete_feed_files(t.feed_files, t.match_lines)
 
 
@@ -55,8 +64,11 @@ def decode_feed_events(spark, root):
     return decode.decoded_events(classified_lines(spark, root))
 
 
-def feed_rejects(spark, root):
-    return decode.rejected_lines(classified_lines(spark, root))
+def feed_rejects(spark, root, warehouse: str | None = None):
+    """Write the rejected lines to the warehouse's quarantine, each once, and return it."""
+    target = _warehouse(spark, warehouse)
+    loading.quarantine(target, decode.rejected_lines(classified_lines(spark, root)))
+    return target.table("quarantine")
 
 
 def unmapped_os_names(spark, root):
@@ -84,10 +96,45 @@ def load_campaign_exposures(spark: SparkSession, root: str, warehouse: str | Non
     explicit ``warehouse`` each call loads into a fresh one under the work root.
     """
     t = Tables(spark, root)
-    target = Warehouse(spark, warehouse or new_run_folder(spark, "warehouse"))
     return loading.load_feeds(
-        target, t.feed_files, spread_lines(t.feed_lines), t.match_lines, t.exposures
+        _warehouse(spark, warehouse), t.feed_files, spread_lines(t.feed_lines), t.match_lines, t.exposures
+    )
+
+
+def load_campaigns(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Load every campaign into a warehouse and count what was loaded for each.
+
+    A campaign registered under several ids is loaded under the first of them.  First its
+    banners' frames are imported, then its feeds; its row in the catalog comes last, so a
+    campaign that isn't in the catalog isn't loaded completely.  Every step can be
+    repeated: a rerun after a failure adds what is missing, and a second run nothing.
+    """
+    t = Tables(spark, root)
+    target = _warehouse(spark, warehouse)
+    ensure_checkpoint_dir(spark)
+    catalog = audits.campaign_catalog(t.campaigns)
+    key = list(audits.NATURAL_KEY)
+    first_ids = t.campaigns.select(*key, F.col("id").alias("monthly_campaign_id")).join(catalog.select(*key, "id"), key)
+    owners = (
+        decode.file_campaigns(t.feed_files)
+        .join(first_ids.select("monthly_campaign_id", "id"), "monthly_campaign_id", "left")
+        .select("file_name", F.col("id").alias("monthly_campaign_id"))
     )
+    first_only = t.campaigns.join(catalog.select("id"), "id", "left_semi")
+    frames = import_frames(target, t.banner_frames, first_only)
+
+    stored = t.exposures.select("source_file").union(target.table("exposures").select("source_file"))
+    # Held fast before the load changes what is stored.
+    files = loading.files_to_load(owners, stored).checkpoint()
+    loaded = loading.load_feeds(target, owners, spread_lines(t.feed_lines), t.match_lines, t.exposures)
+    rejected = target.table("quarantine").join(files.withColumnRenamed("file_name", "source_file"), "source_file")
+    target.register_campaigns(catalog)
+
+    counted = catalog.select("id", *key)
+    for name, rows in (("frames", frames), ("files", files), ("exposures", loaded), ("rejected_lines", rejected)):
+        counts = rows.groupBy(F.col("monthly_campaign_id").alias("id")).agg(F.count(F.lit(1)).alias(name))
+        counted = counted.join(counts, "id", "left")
+    return counted.na.fill(0, ["frames", "files", "exposures", "rejected_lines"])
 
 
 # ---------------------------------------------------------------------------

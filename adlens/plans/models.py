@@ -16,7 +16,7 @@ from pyspark.storagelevel import StorageLevel
 
 from adlens.functions import pixels
 from adlens.functions.names import attribute_columns
-from adlens.operators import ctr, matching, modeling, training, visual
+from adlens.operators import ctr, matching, modeling, similar_names, training, visual
 from adlens.operators.ctr import validate_dimensions
 from adlens.plans import images as image_plans
 from adlens.plans.ctr import AUTOMOBILE, MIN_IMPRESSIONS
@@ -112,6 +112,16 @@ def unmatched_ads(spark, root):
     return matching.unmatched_ads(inputs.exposures, inputs.matches())
 
 
+def suggest_banner_links(spark: SparkSession, root: str, accepts=None) -> DataFrame:
+    """The three most similarly named banners, of any campaign, for every ad without one.
+
+    ``accepts(ad_name, banner_name)`` may narrow them down by a rule of the caller's.
+    """
+    t = Tables(spark, root)
+    banners = images.frame_keys(t.banner_frames, t.campaigns).select("monthly_campaign_id", "banner_name").distinct()
+    return similar_names.suggest_links(unmatched_ads(spark, root), banners, accepts=accepts)
+
+
 def ads_per_banner(spark, root):
     return matching.ads_per_banner(Inputs(spark, root).matches())
 
