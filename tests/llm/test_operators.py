@@ -166,6 +166,16 @@ def test_repeated_line_chunks_go_but_first_ones_stay(documents, texts, no_docume
     assert line_chunks.remove_repeated_chunks(no_documents).count() == 0
 
 
+def test_a_new_line_moves_only_the_boundaries_beside_it(spark):
+    lines = [f"line {n}" for n in range(400)]
+    rows = [(0, lines), (1, [*lines[:50], "new", *lines[50:]])]
+    marks = F.transform("lines", lambda line: F.xxhash64(line))
+    df = spark.createDataFrame(rows, "id int, lines array<string>").select("id", line_chunks.cut_chunks(marks).alias("chunks"))
+    before, after = (r.chunks for r in df.orderBy("id").collect())
+    assert len(before) > 40
+    assert len({c.mark for c in before} - {c.mark for c in after}) <= 2
+
+
 def test_planted_passages_of_any_length_are_removed(spark):
     # Made-up documents: each later one has a passage of the first between lines of its own.
     source = [f"line {n} of the source" for n in range(40)]
