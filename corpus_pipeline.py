@@ -27,9 +27,19 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near duplicates."""
-    groups = near_duplicates.near_duplicate_groups(docs)
-    return docs.join(groups.where("not kept").select("doc_id"), "doc_id", "left_anti")
+    """One document, that with the smallest id, of each group of near duplicates.
+
+    Of rows that repeat an id one stays.  Rows without an id get one made from their text,
+    larger than any given one, so that they take part as well.
+    """
+    made = F.pmod(F.xxhash64("text"), F.lit(1 << 61)) + F.lit(1 << 62)
+    rows = docs.select(F.struct("*").alias("document"), F.coalesce("doc_id", made).alias("doc_id"), "text")
+    groups = near_duplicates.near_duplicate_groups(rows.select("doc_id", "text"))
+    kept = rows.join(groups.where("not kept").select("doc_id"), "doc_id", "left_anti")
+    repeated = rows.groupBy("doc_id").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("doc_id")
+    once = kept.join(repeated, "doc_id", "left_anti")
+    one_of_many = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return once.union(one_of_many).select("document.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
