@@ -15,8 +15,19 @@ from adlens.session import new_run_folder
 from adlens.sources.tables import read_table
 
 
+# Texts of any length travel to Python workers in batches of so many bytes (or one text).
+# By rows alone, as Spark counts by default, a batch may take many times that.
+BATCH_BYTES = "4m"
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    """Keep the memory of Python workers small; the setting holds for the session."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model doesn't reject."""
+    _bound_batches(spark)
     return docs.where(jobs.toxicity_model(spark, sf_dir).score(F.col("text")) < 0.5)
 
 
@@ -32,6 +43,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Of rows that repeat an id one stays.  Rows without an id get one made from their text,
     larger than any given one, so that they take part as well.
     """
+    _bound_batches(spark)
     made = F.pmod(F.xxhash64("text"), F.lit(1 << 61)) + F.lit(1 << 62)
     rows = docs.select(F.struct("*").alias("document"), F.coalesce("doc_id", made).alias("doc_id"), "text")
     groups = near_duplicates.near_duplicate_groups(rows.select("doc_id", "text"))
@@ -44,6 +56,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of which less than a twentieth is taken from benchmark passages."""
+    _bound_batches(spark)
     found = contamination.find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
     taken = found.where(jobs.is_contaminated(F.col("n_hit"), F.col("n_words")))
     return docs.join(taken.select("doc_id"), "doc_id", "left_anti")
@@ -51,6 +64,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether decoding them gives the text back."""
+    _bound_batches(spark)
     model = jobs.tokenizer_path("piece_bpe_32k.model")
     ids = docs.select("doc_id", "text", pieces.encode_pieces(F.col("text"), model).alias("ids"))
     restored = pieces.decode_pieces(F.col("ids"), model) == F.coalesce("text", F.lit(""))
