@@ -184,6 +184,15 @@ def test_saved_model_scores_the_same(spark, encoded, tmp_path):
     assert normalized_rows(tuple(r) for r in a) == normalized_rows(tuple(r) for r in b)
 
 
+def test_rows_are_fitted_in_the_order_of_their_features(spark):
+    rows = [(f"b{i * 7 % 10}", float(i * 7 % 10), i / 100) for i in range(1000)]
+    data = modeling.ready_for_fitting(spark.createDataFrame(rows, "banner_name string, feature0 double, ctr double"), 1000)
+    tasks = data.select("feature0").rdd.map(lambda row: row[0]).glom().collect()
+    assert len(tasks) > 1 and sum(map(len, tasks)) == 1000
+    assert all(task == sorted(task) for task in tasks)
+    data.unpersist()
+
+
 def test_linear_model_matches_closed_form(spark):
     # One made-up feature and no dimensions: a linear fit equals least squares.
     from pyspark.ml.regression import LinearRegression
