@@ -193,6 +193,11 @@ def test_rows_are_fitted_in_the_order_of_their_features(spark):
     data.unpersist()
 
 
+def test_forest_keeps_the_node_of_each_row(spark):
+    forest = modeling.random_forest()
+    assert forest.getCacheNodeIds() and forest.getMaxMemoryInMB() <= 64
+
+
 def test_linear_model_matches_closed_form(spark):
     # One made-up feature and no dimensions: a linear fit equals least squares.
     from pyspark.ml.regression import LinearRegression
