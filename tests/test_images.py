@@ -14,6 +14,7 @@ import statistics
 import urllib.parse
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from adlens.functions import pixels
@@ -285,3 +286,10 @@ def test_unknown_codes_and_pooling_are_rejected():
 
     with pytest.raises(ValueError):
         pooling.validate_pooling("mode")
+
+
+def test_encoder_inputs_leave_a_task_in_small_steps():
+    images = pd.DataFrame({"origin": range(200), "height": 2, "width": 2, "n_channels": 1, "data": bytes(range(4))})
+    steps = list(visual._input_steps(images, ["origin"], 64))
+    assert [n for step in steps for n in step["origin"]] == list(range(200))
+    assert max(map(len, steps)) <= 64
