@@ -293,3 +293,5 @@ def test_encoder_inputs_leave_a_task_in_small_steps():
     steps = list(visual._input_steps(images, ["origin"], 64))
     assert [n for step in steps for n in step["origin"]] == list(range(200))
     assert max(map(len, steps)) <= 64
+    # Four bytes for each value; Python numbers would take eight times as many.
+    assert all(row.nbytes == 4 * 64 * 64 * 3 for step in steps for row in step["pixels"])
