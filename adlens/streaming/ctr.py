@@ -21,18 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adlens.sources.catalog import path_exists
-from adlens.sources.tables import SCHEMAS
+from adlens.sources.tables import stream_folder
 
 RESULT_BUCKETS = 64
 
 
-def exposure_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(SCHEMAS["exposures"])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source_dir)
-
-
 def _remove_own_folder(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
@@ -96,8 +89,9 @@ def start_hourly_ctr(
     checkpoint_dir: str,
     files_per_batch: int | None = None,
     available_now: bool = True,
+    bytes_per_batch: int | None = None,
 ) -> StreamingQuery:
-    totals = hourly_totals(exposure_stream(spark, source_dir, files_per_batch))
+    totals = hourly_totals(stream_folder(spark, source_dir, "exposures", files_per_batch, bytes_per_batch))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         upsert_by_key(batch, result_dir, ["ad_name", "event_hour"], batch_id)
@@ -148,8 +142,9 @@ def start_daily_ctr(
     lateness: str = "2 days",
     files_per_batch: int | None = None,
     available_now: bool = True,
+    bytes_per_batch: int | None = None,
 ) -> StreamingQuery:
-    windows = daily_windows(exposure_stream(spark, source_dir, files_per_batch), lateness)
+    windows = daily_windows(stream_folder(spark, source_dir, "exposures", files_per_batch, bytes_per_batch), lateness)
     writer = (
         windows.writeStream.outputMode("append")
         .format("parquet")

@@ -8,7 +8,8 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from adlens.streaming.ctr import upsert_by_key
+from adlens.sources.tables import SCHEMAS
+from adlens.streaming.ctr import read_hourly_ctr, start_hourly_ctr, upsert_by_key
 
 SCHEMA = "ad_name string, event_hour int, impressions bigint"
 
@@ -53,3 +54,17 @@ def test_replay_restores_a_bucket_lost_between_delete_and_rename(spark):
     upsert_by_key(updates, table, keys, 1, buckets=4)
     want = sorted([("ad0", 0, 100)] + base[1:], key=repr)
     assert rows(spark, table) == want
+
+
+def test_small_files_share_a_batch_that_is_bounded_in_bytes(spark):
+    folder = tempfile.mkdtemp(prefix="hourly-")
+    events = [(i, f"ad{i % 3}", "p", "o", "d", "2024-01-01 05:00:00", 5, i % 2, 1, "f") for i in range(60)]
+    spark.createDataFrame(events, SCHEMAS["exposures"]).repartition(6).write.parquet(f"{folder}/source")
+    batches = {}
+    for size in (1, 1 << 20):
+        run = f"{folder}/{size}"
+        start_hourly_ctr(spark, f"{folder}/source", f"{run}/result", f"{run}/checkpoint", bytes_per_batch=size).awaitTermination()
+        batches[size] = len([name for name in os.listdir(f"{run}/checkpoint/commits") if name.isdigit()])
+        found = read_hourly_ctr(spark, f"{run}/result").select("ad_name", "event_hour", "impressions", "clicks").collect()
+        assert sorted(map(tuple, found)) == [(f"ad{k}", 5, 20, 10) for k in range(3)]
+    assert batches[1] >= 6 and batches[1 << 20] == 1
