@@ -20,14 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adlens.operators import decode, loading
 from adlens.sources.catalog import Warehouse
-from adlens.sources.tables import SCHEMAS
-
-
-def delivered_lines(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(SCHEMAS["feed_lines"])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source_dir)
+from adlens.sources.tables import SCHEMAS, stream_folder
 
 
 def _start(lines: DataFrame, handle, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
@@ -46,6 +39,7 @@ def start_feed_ingest(
     stored_exposures: Callable[[], DataFrame] | None = None,
     files_per_batch: int | None = None,
     available_now: bool = True,
+    bytes_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Append newly delivered lines to the warehouse exposures, under their listings' campaigns.
 
@@ -60,7 +54,7 @@ def start_feed_ingest(
         loading.load_feeds(warehouse, warehouse.table("listings"), lines, match_lines(), stored, keep_waiting=True)
 
     listings = spark.readStream.schema(SCHEMAS["feed_files"]).parquet(listing_dir)
-    both = delivered_lines(spark, source_dir, files_per_batch).unionByName(
+    both = stream_folder(spark, source_dir, "feed_lines", files_per_batch, bytes_per_batch).unionByName(
         listings.select(F.struct("*").alias("listing")), allowMissingColumns=True
     )
     return _start(both, handle, checkpoint_dir, available_now)
@@ -74,6 +68,7 @@ def start_feed_rejects(
     checkpoint_dir: str,
     files_per_batch: int | None = None,
     available_now: bool = True,
+    bytes_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Append each micro-batch's rejected lines to the quarantine, each line once."""
 
@@ -86,7 +81,8 @@ def start_feed_rejects(
         warehouse.append("quarantine", fresh)
 
     warehouse.ensure("quarantine")
-    return _start(delivered_lines(spark, source_dir, files_per_batch), handle, checkpoint_dir, available_now)
+    lines = stream_folder(spark, source_dir, "feed_lines", files_per_batch, bytes_per_batch)
+    return _start(lines, handle, checkpoint_dir, available_now)
 
 
 def quarantined(warehouse: Warehouse) -> DataFrame:
