@@ -8,10 +8,11 @@ import json
 import os
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from adlens.operators import matching, modeling, routing, training
+from adlens.operators import forests, matching, modeling, routing, training
 from adlens.plans import models as plans
 from adlens.plans import ctr as ctr_plans
 from adlens.plans import scoring
@@ -184,6 +185,30 @@ def test_saved_model_scores_the_same(spark, encoded, tmp_path):
     assert normalized_rows(tuple(r) for r in a) == normalized_rows(tuple(r) for r in b)
 
 
+def test_grouped_predictions_are_those_of_the_forest(spark, encoded, monkeypatch):
+    data, values = encoded
+    pipeline = modeling.fit(data, values, 5, modeling.random_forest(0, trees=7))
+    model = CtrModel("m", pipeline, ["GLC", "DNB", "GLS", "DNC", "DNE"], "mean", values)
+    rows = data.select(*[f"feature{i}" for i in range(5)]).distinct().limit(6).collect()
+    vectors = spark.createDataFrame([(k, list(r)) for k, r in enumerate([*rows, rows[0]])], "k bigint, features array<double>")
+    keep = ["k", *values.dimensions, "scenario_rank"]
+    split = vectors.select("k", *[F.get("features", F.lit(i)).alias(f"feature{i}") for i in range(5)])
+    want = modeling.score(pipeline, training.scenario_grid(split, values), keep)
+
+    # Only grouped prediction is allowed to answer.
+    monkeypatch.setattr(modeling, "score", None)
+    got = plans.score_images(model, vectors, ["k"])
+    assert got.columns == want.columns
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_grouped_prediction_of_a_small_tree():
+    # A made-up tree: the image's feature, then the second of two indicators (1 goes left).
+    tree = [np.array(c) for c in ([1, -1, 3, -1, -1], [2, -1, 4, -1, -1], [0, -1, 2, -1, -1], [0.5, 0, 1, 0, 0], [0, 0.1, 0, 0.2, 0.3])]
+    found = forests.predict_scenarios([tree], np.array([[0.0], [1.0], [0.5]]), np.eye(2, dtype=bool))
+    assert found.tolist() == [[0.1, 0.1], [0.3, 0.2], [0.1, 0.1]]
+
+
 def test_rows_are_fitted_in_the_order_of_their_features(spark):
     rows = [(f"b{i * 7 % 10}", float(i * 7 % 10), i / 100) for i in range(1000)]
     data = modeling.ready_for_fitting(spark.createDataFrame(rows, "banner_name string, feature0 double, ctr double"), 1000)
