@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import pyarrow as pa
@@ -28,6 +29,7 @@ from adlens.llm.words import row_slices
 CHUNK_CHARACTERS = 1 << 15
 OVERLAP_CHARACTERS = 64
 _REMEMBERED_UNITS = 600_000
+_TOGETHER = 10_000  # units that are encoded in one call; what the library returns is far larger than they are
 _UNIT = re.compile(r" (?=\S)")
 
 
@@ -100,9 +102,11 @@ class TokenCounter:
                 counts.append(len(self.library.encode(first, add_special_tokens=False)) if first else 0)
                 cut.append(units)
                 new.update(dict.fromkeys(set(units).difference(self.units), 0))
-        if new:
-            found = self.library.encode_batch_fast([" " + u for u in new], add_special_tokens=False)
-            new = dict(zip(new, map(len, found), strict=True))
+        unseen = list(new)
+        for at in range(0, len(unseen), _TOGETHER):
+            group = unseen[at : at + _TOGETHER]
+            found = self.library.encode_batch_fast([" " + u for u in group], add_special_tokens=False)
+            new.update(zip(group, map(len, found), strict=True))
         seen = self.units
         if len(seen) + len(new) > _REMEMBERED_UNITS:
             used = {u for units in cut if units for u in units}
@@ -115,6 +119,12 @@ class TokenCounter:
         ]
 
 
+@lru_cache(maxsize=1)
+def _token_counter(tokenizer: str, chunk: int, overlap: int) -> TokenCounter:
+    """One for all tasks of a worker: building one takes far more memory than keeping it."""
+    return TokenCounter(tokenizer, chunk, overlap)
+
+
 def count_tokens(
     text: Column,
     tokenizer_path: str,
@@ -126,7 +136,7 @@ def count_tokens(
 
     @F.arrow_udf("bigint")
     def count(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = TokenCounter(tokenizer, chunk_characters, overlap_characters)
+        counter = _token_counter(tokenizer, chunk_characters, overlap_characters)
         for column in texts:
             counts: list[int] = []
             for at, end in row_slices(column):

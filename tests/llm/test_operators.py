@@ -62,6 +62,23 @@ def test_token_counts_equal_the_library(documents, texts, chunk):
     assert [got[i].n for i in range(len(texts))] == [len(library.encode(t or "")) for t in texts]
 
 
+def test_new_words_are_counted_in_small_batches():
+    counter = token_counts.TokenCounter(Path(path("byte_bpe_50k.json")).read_text(encoding="utf-8"))
+    library, batches = counter.library, []
+
+    class Recorder:
+        encode = library.encode
+
+        def encode_batch_fast(self, units, **options):
+            batches.append(len(units))
+            return library.encode_batch_fast(units, **options)
+
+    counter.library = Recorder()
+    texts = [" ".join(f"w{i}" for i in range(at, at + 2_500)) for at in range(0, 25_000, 2_500)]
+    assert counter.count(texts) == [len(library.encode(t)) for t in texts]
+    assert len(batches) > 1 and max(batches) <= 10_000
+
+
 def test_word_tokenizer_equals_the_library_on_odd_and_long_words():
     from tokenizers import Tokenizer
 
