@@ -11,10 +11,11 @@ The threshold holds for a shard: its share of the occurrences wanted in all.  A
 that has these has its share in at least one shard, so none is missed, and counts of
 earlier shards need not be added up again after each scan.
 
-Which phrases reached it is kept as bits by hash, of a fixed size.  Phrases that share
-a bit with such a one may be counted without need, never left out: whether a shard has
-counted a phrase follows from the bits that it was read with.  In the same way most of
-the rare phrases are put aside before texts of phrases are sent between tasks.
+Scans count phrases by hash only.  Nearly every phrase occurs once, so its text would
+take far more room than all else.  Which hashes reached the threshold is kept as bits, of
+a fixed size.  Phrases that share a bit with such a one may be counted without need, never
+left out: whether a shard has counted a phrase follows from the bits that it was read with.
+In the end texts are read once more, to count by text the phrases whose bits are set.
 """
 
 from __future__ import annotations
@@ -22,8 +23,9 @@ from __future__ import annotations
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import reduce
-from itertools import count
+from functools import lru_cache
+from itertools import count, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +33,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adlens.llm.marks import looker, marked
-from adlens.llm.words import mix, row_slices
+from adlens.llm.marks import looker
+from adlens.llm.words import WordHasher, mix, row_slices
 from adlens.session import new_run_folder
 
 FILTER_BITS = 1 << 26
+_RANGE_BITS = 1 << 16  # of the filter, whose hashes are counted together
 _TEXT_BYTES = 8 << 20  # counted together
 _UNKNOWN = "und"
 _DEALT = 64  # groups in which phrases are ranked before the best of all are
@@ -43,9 +46,11 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 # Bytes as phrases have them: small letters, and one mark for all that ends a piece.
 _BREAK = b"."
-_NORMAL = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz" + 9 * _BREAK)
+_BREAKS = b".,;:!?\n\v\f\r"
+_NORMAL = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ" + _BREAKS, b"abcdefghijklmnopqrstuvwxyz" + len(_BREAKS) * _BREAK)
+_IS_BREAK = np.isin(np.arange(256), list(_BREAKS))
 
-_COUNTS = "lang string, size int, mark bigint, phrase string, a bigint"
+_COUNTS = "lang string, size int, phrase string, a bigint"
 
 
 class _Sent:
@@ -58,85 +63,121 @@ class _Sent:
         return np.frombuffer(zlib.decompress(self.data), np.uint8)
 
 
-def _are_marked(packed: np.ndarray, marks: np.ndarray) -> np.ndarray:
-    flags = np.zeros(len(marks), bool)
-    flags[looker(packed)(marks)] = True
-    return flags
+_hasher = lru_cache(maxsize=1)(lambda: WordHasher((9, 32, *_BREAKS)))
 
 
-def count_phrases(
-    language: str, texts: list[bytes], longest: int, now: np.ndarray, before: np.ndarray | None
-) -> Iterator[tuple[int, np.ndarray, pa.Array, np.ndarray]]:
-    """Length, hashes, phrases and their counts in ``texts``, of phrases active now but not ``before``.
+def _word_marks(language: str, text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Places and hashes of all words; places follow each other within a piece only."""
+    data = np.frombuffer(text, np.uint8)
+    starts, _, marks, _ = _hasher().words(data, np.array([0, len(data)]))
+    places = np.arange(len(starts)) + np.searchsorted(np.flatnonzero(_IS_BREAK[data]), starts)
+    return places, marks ^ np.uint64(zlib.crc32(language.encode()))
+
+
+def _active(places: np.ndarray, marks: np.ndarray, longest: int, now: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Length, places and hashes of the phrases whose parts are marked, and which of them are marked themselves."""
+    look = looker(now)
+    last = np.zeros(places[-1] + 1 if len(places) else 0, np.uint64)
+    last[places] = marks
+    for size in range(1, longest + 1):
+        often = look(marks)
+        yield size, places, marks, often
+        places, marks = places[often], marks[often]
+        # Both parts are marked: the phrase that starts here, and the one that starts at the next word.
+        pairs = np.flatnonzero(places[1:] == places[:-1] + 1)
+        places, marks = places[pairs], marks[pairs]
+        marks = mix(marks * _BASE + last[places + size])
+
+
+def new_marks(language: str, texts: list[bytes], longest: int, now: np.ndarray, before: np.ndarray | None) -> np.ndarray:
+    """Hashes of all occurrences in ``texts`` of phrases active now but not ``before``.
 
     ``before`` is None where the texts haven't been read yet.
     """
+    words = _word_marks(language, _BREAK.join(texts))
+    if before is None:
+        return np.concatenate([marks for _, _, marks, _ in _active(*words, longest, now)])
+    both = zip(_active(*words, longest, now), _active(*words, longest, before), strict=True)
+    return np.concatenate([marks[~np.isin(places, done, assume_unique=True)] for (_, places, marks, _), (_, done, _, _) in both])
+
+
+def count_phrases(language: str, texts: list[bytes], longest: int, often: np.ndarray) -> Iterator[tuple[int, pa.Array, np.ndarray]]:
+    """Length, phrases and their counts in ``texts``, of marked phrases; first, as length 0, the number of words."""
     numbers: defaultdict[bytes, int] = defaultdict(count().__next__)
     breaks = numbers[_BREAK]
     tokens = _BREAK.join(texts).translate(_NORMAL).replace(_BREAK, b" . ").split()
     words = np.fromiter(map(numbers.__getitem__, tokens), np.int64, len(tokens))
     del tokens
-    start = zlib.crc32(language.encode())
-    word_marks = mix(np.fromiter((zlib.crc32(word, start) for word in numbers), np.uint64, len(numbers)))
     vocabulary = pa.array(list(numbers), pa.binary())
-    # At each place: the number of the phrase that starts there, and whether it is active.
-    names, marks, phrase = vocabulary, word_marks, words
-    active = words != breaks
-    done = active if before is not None else np.zeros_like(active)
-    for size in range(1, longest + 1):
+    _, marks = _word_marks(language, b" ".join(numbers))  # of all but the break, which comes first
+    first = np.flatnonzero(words != breaks)
+    yield 0, pa.array([b""], pa.binary()), np.array([len(first)])
+    names, phrase = vocabulary, words
+    for size, places, _, held in _active(first, marks[words[first] - 1], longest, often):
+        places = places[held]
+        if not len(places):
+            return
+        found = phrase[places]
+        if size > 1:
+            found = found * len(vocabulary) + words[places + size - 1]
+        found, inverse, counts = np.unique(found, return_inverse=True, return_counts=True)
         if size > 1:
-            pairs = phrase[:-1] * len(vocabulary) + words[size - 1 :]
-            found, inverse = np.unique(pairs[active], return_inverse=True)
-            phrase = np.full(len(pairs), -1)
-            phrase[active] = inverse
             heads, ends = np.divmod(found, len(vocabulary))
             names = pc.binary_join_element_wise(names.take(pa.array(heads)), vocabulary.take(pa.array(ends)), b" ")
-            marks = mix(marks[heads] * _BASE + word_marks[ends])
-        new = np.bincount(phrase[active & ~done], minlength=len(names))
-        seen = np.flatnonzero(new)
-        if len(seen):
-            yield size, marks[seen], names.take(pa.array(seen)), new[seen]
-        if size == longest or not active.any():
-            return
-        often = active & _are_marked(now, marks)[phrase]
-        active = often[:-1] & often[1:]
-        if before is not None:
-            often = done & _are_marked(before, marks)[phrase]
-            done = often[:-1] & often[1:]
         else:
-            done = np.zeros_like(active)
+            names = names.take(pa.array(found))
+        phrase = np.full(len(words), -1)
+        phrase[places] = inverse
+        yield size, names, counts
+
 
+def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
+    """Texts that are counted together."""
+    for batch in batches:
+        for low, high in row_slices(batch.column(1), _TEXT_BYTES):
+            texts: dict[str, list[bytes]] = {}
+            part = batch.slice(low, high - low)
+            for language, text in zip(part.column(0).to_pylist(), part.column(1).cast(pa.binary()).to_pylist(), strict=True):
+                texts.setdefault(language, []).append(text)
+            yield from texts.items()
 
-def _scan(shard: DataFrame, longest: int, now: np.ndarray, before: np.ndarray | None) -> DataFrame:
-    """Counts of the phrases that became active since the shard was last read, in parts."""
 
+def _reaching(shard: DataFrame, longest: int, now: np.ndarray, before: np.ndarray | None, least: int) -> np.ndarray:
+    """Bits of the phrases that became active since the shard was last read, and occur ``least`` times in it.
+
+    Hashes travel in ranges, as 32 bits each: 16 for the bit within the range, and 16 that
+    tell apart most phrases with the same bit.
+    """
     sent = _Sent(now), None if before is None else _Sent(before)
 
     def scan(batches):
         now, before = (x and x.bits() for x in sent)
-        for batch in batches:
-            for low, high in row_slices(batch.column(1), _TEXT_BYTES):
-                texts: dict[str, list[bytes]] = {}
-                part = batch.slice(low, high - low)
-                for language, text in zip(part.column(0).to_pylist(), part.column(1).cast(pa.binary()).to_pylist(), strict=True):
-                    texts.setdefault(language, []).append(text)
-                for language, bodies in texts.items():
-                    for size, marks, names, counts in count_phrases(language, bodies, longest, now, before):
-                        columns = [
-                            pa.repeat(language, len(names)),
-                            pa.repeat(pa.scalar(size, pa.int32()), len(names)),
-                            pa.array(marks.view(np.int64)),
-                            names.cast(pa.string()),
-                            pa.array(counts),
-                        ]
-                        yield pa.RecordBatch.from_arrays(columns, ["lang", "size", "mark", "phrase", "a"])
-
-    return shard.mapInArrow(scan, _COUNTS)
-
-
-def _reaching(counts: DataFrame, least: int) -> np.ndarray:
-    """Bits of the hashes with ``least`` occurrences or more."""
-    return marked(counts.groupBy("mark").agg(F.sum("a").alias("a")).where(F.col("a") >= least), "mark", FILTER_BITS)
+        for language, texts in _by_language(batches):
+            marks = new_marks(language, texts, longest, now, before)
+            codes = np.sort((marks % np.uint64(FILTER_BITS)) << np.uint64(16) | marks >> np.uint64(48))
+            if len(codes) > least:  # more occurrences than wanted tell nothing new
+                codes = codes[np.append(np.ones(least, bool), codes[least:] != codes[:-least])]
+            ranges, begin = np.unique(codes >> np.uint64(32), return_index=True)
+            parts = np.split(codes.astype(np.uint32), begin[1:]) if len(begin) else []
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ranges.astype(np.int32)), pa.array([part.tobytes() for part in parts], pa.binary())], ["range", "codes"]
+            )
+
+    def reach(batches):
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+        for number, parts in groupby(rows, itemgetter(0)):
+            codes = np.sort(np.frombuffer(b"".join(part for _, part in parts), np.uint32))
+            last = codes[least - 1 :]
+            flags = np.zeros(_RANGE_BITS, bool)
+            flags[last[last == codes[: len(last)]] >> 16] = True
+            if flags.any():
+                yield pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array([np.packbits(flags).tobytes()])], ["range", "bits"])
+
+    scanned = shard.mapInArrow(scan, "range int, codes binary").repartition("range").sortWithinPartitions("range")
+    packed = np.zeros((FILTER_BITS // _RANGE_BITS, _RANGE_BITS // 8), np.uint8)
+    for number, bits in scanned.mapInArrow(reach, "range int, bits binary").collect():  # FILTER_BITS / 8 bytes at most
+        packed[number] = np.frombuffer(bytes(bits), np.uint8)
+    return packed.ravel()
 
 
 def phrase_counts(texts: DataFrame, folder: str, longest: int, least: int, shards: int) -> DataFrame:
@@ -151,29 +192,34 @@ def phrase_counts(texts: DataFrame, folder: str, longest: int, least: int, shard
 
     now = np.zeros(FILTER_BITS // 8, np.uint8)
     read_with: list[np.ndarray | None] = [None] * shards
-    scans: list[DataFrame] = []
     for turn in count():
         shard = turn % shards
         if read_with[shard] is not now:
-            path = f"{folder}/counts-{turn}"
-            _scan(stored.where(F.col("shard") == shard).select("lang", "text"), longest, now, read_with[shard]).write.parquet(path)
+            rows = stored.where(F.col("shard") == shard).select("lang", "text")
+            more = now | _reaching(rows, longest, now, read_with[shard], -(-least // shards))
             read_with[shard] = now
-            scans.append(spark.read.schema(_COUNTS).parquet(path))
-            more = now | _reaching(scans[-1], -(-least // shards))
             now = more if (more != now).any() else now
         if all(bits is now for bits in read_with):
             break
-    every = reduce(DataFrame.union, scans)
     often = _Sent(now)
 
-    def keep(batches):
-        look = looker(often.bits())
-        for batch in batches:
-            yield batch.take(pa.array(look(batch.column(2).to_numpy())))
-
-    totals = every.mapInArrow(keep, _COUNTS).groupBy("lang", "size", "phrase").agg(F.sum("a").alias("a"))
-    sizes = every.where("size = 1").groupBy("lang").agg(F.sum("a").alias("n"))
-    return totals.where(F.col("a") >= least).join(sizes, "lang")
+    def tally(batches):
+        bits = often.bits()
+        for language, bodies in _by_language(batches):
+            for size, names, counts in count_phrases(language, bodies, longest, bits):
+                columns = [
+                    pa.repeat(language, len(names)),
+                    pa.repeat(pa.scalar(size, pa.int32()), len(names)),
+                    names.cast(pa.string()),
+                    pa.array(counts),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["lang", "size", "phrase", "a"])
+
+    counted = stored.select("lang", "text").mapInArrow(tally, _COUNTS).groupBy("lang", "size", "phrase").agg(F.sum("a").alias("a"))
+    counted.where((F.col("a") >= least) | (F.col("size") == 0)).write.parquet(f"{folder}/counts")
+    counts = spark.read.schema(_COUNTS).parquet(f"{folder}/counts")
+    sizes = counts.where("size = 0").select("lang", F.col("a").alias("n"))
+    return counts.where("size > 0").join(sizes, "lang")
 
 
 def _part(words, begin, size):

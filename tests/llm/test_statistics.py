@@ -61,6 +61,15 @@ def test_phrases_equal_counting_everything(spark, longest, shards):
     assert sorted(tuple(r) for r in got.collect()) == mined(rows, longest, 4, 50)
 
 
+def test_rare_phrases_are_not_stored(spark, tmp_path):
+    # Made-up texts without a phrase that repeats.
+    rows = [("en", " ".join(f"word{i * 500 + j}" for j in range(500))) for i in range(40)]
+    df = spark.createDataFrame(rows, "lang string, text string").repartition(2)
+    assert phrases.phrase_counts(df, str(tmp_path), longest=3, least=10, shards=4).count() == 0
+    written = sum(p.stat().st_size for p in tmp_path.rglob("*.parquet"))
+    assert 0 < written < sum(len(text) for _, text in rows)
+
+
 def test_phrases_of_nothing(spark, no_documents):
     assert phrases.mine_phrases(no_documents, language_column="node").count() == 0
 
