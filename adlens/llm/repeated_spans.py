@@ -31,7 +31,7 @@ from adlens.session import new_run_folder
 LENGTH = 50
 _GRAM = 20
 _MOST_SUFFIXES = 256  # of a run; longer ones are cut
-_BLOCK = 1 << 20
+_BLOCK = 1 << 14  # bytes cut together; their hashes fit in a processor's cache
 _FILTER_BITS = 1 << 26
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _CODES = mix(np.arange(1, 257, dtype=np.uint64))

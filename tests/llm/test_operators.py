@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import tracemalloc
 from collections import Counter
 from pathlib import Path
 
@@ -291,3 +292,23 @@ def test_loosely_alike_copies_are_grouped_as_by_brute_force(spark):
     got = by_id(near_duplicates.near_duplicate_groups(df))
     assert len(set(groups)) > 5
     assert [got[i].component_id for i in range(120)] == groups
+
+
+def peak_bytes(work) -> int:
+    """The most memory that was in use at once while ``work`` ran."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_cutting_runs_takes_little_memory():
+    data = np.random.default_rng(1).integers(97, 123, 2_000_000, np.uint8)
+
+    def cut():
+        for _ in repeated_spans._Runs(50).find(data, np.array([0, len(data)])):
+            pass
+
+    assert peak_bytes(cut) < 8 * len(data)
