@@ -249,7 +249,11 @@ def near_duplicate_groups(
         group = F.coalesce("component", "node").alias("group")
         return shared.join(about.join(groups, "node", "left").select(*about.columns, group), "node")
 
-    links = spark.createDataFrame([], "u bigint, v bigint")
+    def joined(groups: DataFrame, found: DataFrame, name: str) -> DataFrame:
+        """Groups that further links tie together; a known group takes part as the links to its smallest node."""
+        known = groups.select(F.col("node").alias("u"), F.col("component").alias("v"))
+        return connected_components(known.union(found), f"{folder}/{name}")
+
     groups = spark.createDataFrame([], "node bigint, component bigint")
     turn, added, enough = 0, 1, 0.0
     while added > enough:
@@ -267,9 +271,9 @@ def near_duplicate_groups(
             .distinct()
         )
         found = stored(f"links-{turn}", _confirmed(stored(f"nearest-{turn}", nearest), texts, percent))
-        links = links.union(found)
-        groups = connected_components(links, f"{folder}/groups-{turn}")
-        added, enough, turn = found.count(), 0.003 * nodes.count(), turn + 1
+        added, enough = found.count(), 0.003 * nodes.count()
+        groups = joined(groups, found, f"groups-{turn}") if added else groups
+        turn += 1
 
     members = stored("members", placed(groups))
     sizes = members.groupBy("key", "group").count()
@@ -292,7 +296,7 @@ def near_duplicate_groups(
         .distinct()
     )
     more = stored("more-links", _confirmed(stored("across", across), texts, percent))
-    groups = connected_components(links.union(more), f"{folder}/groups")
+    groups = groups if more.isEmpty() else joined(groups, more, "groups")
 
     component = nodes.join(groups, "node", "left").select(*same, F.coalesce("component", "node").alias("component"))
     found = F.coalesce(F.when(F.col("doc_id").isNotNull(), F.col("component")), F.col("doc_id"))

@@ -3,8 +3,8 @@
 Texts are handled as one UTF-8 buffer with document offsets.  A word is a
 maximal run of word bytes inside one document; its hash is a polynomial over
 its bytes, taken from prefix sums, then mixed to 64 bits.  Work proceeds in
-blocks of about a megabyte, cut between words, so memory does not depend on
-the length of a text.
+small blocks, cut between words, so memory does not depend on the length of a
+text, and a block's hashes stay in a processor's cache.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 16
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 

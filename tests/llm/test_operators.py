@@ -24,7 +24,8 @@ from adlens.llm import (
     token_files,
     toxicity,
 )
-from adlens.session import new_run_folder
+from adlens.llm.words import WHITE_SPACE, WordHasher
+from adlens.session import new_run_folder, work_root
 from pyspark.sql import functions as F
 
 
@@ -304,6 +305,11 @@ def peak_bytes(work) -> int:
         tracemalloc.stop()
 
 
+def test_hashing_words_takes_little_memory():
+    data = np.frombuffer(b"some words " * 200_000, np.uint8)
+    assert peak_bytes(lambda: WordHasher(WHITE_SPACE).words(data, np.array([0, len(data)]))) < 12 * len(data)
+
+
 def test_cutting_runs_takes_little_memory():
     data = np.random.default_rng(1).integers(97, 123, 2_000_000, np.uint8)
 
@@ -312,3 +318,13 @@ def test_cutting_runs_takes_little_memory():
             pass
 
     assert peak_bytes(cut) < 8 * len(data)
+
+
+def test_groups_are_only_joined_where_links_were_found(spark):
+    # Made-up texts that share no words.
+    df = spark.createDataFrame([(i, " ".join(f"w{i}x{j}" for j in range(20))) for i in range(6)], "doc_id int, text string")
+    folders = Path(work_root(spark)) / "near-duplicates"
+    before = set(folders.glob("*"))
+    assert all(r.kept for r in near_duplicates.near_duplicate_groups(df).collect())
+    (folder,) = set(folders.glob("*")) - before
+    assert not list(folder.glob("groups*"))
