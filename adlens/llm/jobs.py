@@ -25,7 +25,7 @@ from adlens.llm import (
     toxicity,
     whitening,
 )
-from adlens.session import new_run_folder
+from adlens.session import new_run_folder, small_batches
 from adlens.sources.tables import read_table
 
 
@@ -104,7 +104,8 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """The near-duplicate group of every document, and whether it is the one to keep."""
-    return near_duplicates.near_duplicate_groups(read_table(spark, root, "documents"))
+    with small_batches(spark):  # texts are only read in here
+        return near_duplicates.near_duplicate_groups(read_table(spark, root, "documents"))
 
 
 def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -20,6 +20,7 @@ show too many that one of the two lacks.  Every link is confirmed on the full se
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import combinations
 
 import numpy as np
@@ -33,6 +34,7 @@ from adlens.llm.words import WHITE_SPACE, WordHasher, mix, row_slices, shingles,
 from adlens.session import new_run_folder
 
 SHINGLE_WORDS = 5
+_TOGETHER = (1 << 20, 1000)  # bytes and rows of text that are hashed together
 COMPONENTS, CHUNKS, AGREEING = 14, 2, 3
 SKETCH = 256  # further components, two bits each, which rule out most unlike pairs
 SKETCH_DISTANCE = 76  # exceeded with a probability of about 0.00001 at a similarity of 0.75
@@ -69,7 +71,7 @@ def _signatures(documents: DataFrame) -> DataFrame:
         hasher = WordHasher(WHITE_SPACE)
         pairs = np.uint64(2) * np.arange(32, dtype=np.uint64)
         for batch in batches:
-            for at, end in row_slices(batch.column(1)):
+            for at, end in row_slices(batch.column(1), *_TOGETHER):
                 part = batch.slice(at, end - at)
                 sets = _sets(hasher, part.column(1))
                 sizes = np.array([len(s) for s in sets], np.int32)
@@ -145,43 +147,46 @@ def _alike(a: str, b: str, similarity: float):
     return apart & (small >= similarity * large) & (_distance(a, b) <= SKETCH_DISTANCE)
 
 
-def _sets_of(nodes: DataFrame, documents: DataFrame) -> DataFrame:
-    """The full set of shingles, ``held``, of each ``node`` listed (and of a few others)."""
+def _from_sets(nodes: DataFrame, documents: DataFrame, make: Callable[[list[np.ndarray]], list[pa.Array]], columns: str) -> DataFrame:
+    """The ``columns`` made from the full set of shingles of each ``node`` listed (and of a few others).
+
+    They are made where texts are hashed, so that a task needs one Python worker only.
+    """
     packed = marked(nodes, "node")
+    names = ["node", *(column.split()[0] for column in columns.split(", "))]
 
-    def sets_of_marked(batches):
+    def of_marked(batches):
         hasher, looked = WordHasher(WHITE_SPACE), looker(packed)
         for batch in batches:
             ids = batch.column(0).fill_null(0).to_numpy()
             part = batch.take(pa.array(looked(ids)))
-            for at, end in row_slices(part.column(1)):
+            for at, end in row_slices(part.column(1), *_TOGETHER):
                 some = part.slice(at, end - at)
-                sets = _sets(hasher, some.column(1))
-                ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
-                values = np.concatenate(sets).view(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [some.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(values))],
-                    ["node", "held"],
-                )
+                yield pa.RecordBatch.from_arrays([some.column(0), *make(_sets(hasher, some.column(1)))], names)
+
+    return documents.mapInArrow(of_marked, f"node bigint, {columns}")
+
 
-    return documents.mapInArrow(sets_of_marked, "node bigint, held array<bigint>")
+def _listed(sets: list[np.ndarray]) -> list[pa.Array]:
+    ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
+    return [pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets).view(np.int64)))]
+
+
+def _flagged(sets: list[np.ndarray]) -> list[pa.Array]:
+    bits = np.zeros((len(sets), 64 * len(_FLAGS)), bool)
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    bits[owner, np.concatenate(sets) % np.uint64(bits.shape[1])] = True
+    return [pa.array(flags) for flags in np.packbits(bits, axis=1).view(np.int64).T]
+
+
+def _sets_of(nodes: DataFrame, documents: DataFrame) -> DataFrame:
+    """The full set of shingles, ``held``, of each listed node."""
+    return _from_sets(nodes, documents, _listed, "held array<bigint>")
 
 
 def _flags_of(nodes: DataFrame, documents: DataFrame) -> DataFrame:
     """A bitmap of the hashes of each listed node's shingles."""
-
-    def flag(batches):
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                owner = np.repeat(np.arange(part.num_rows), part.column(1).value_lengths().to_numpy())
-                bits = np.zeros((part.num_rows, 64 * len(_FLAGS)), bool)
-                hashes = part.column(1).flatten().to_numpy().view(np.uint64)
-                bits[owner, hashes % np.uint64(bits.shape[1])] = True
-                flags = np.packbits(bits, axis=1).view(np.int64).T
-                yield pa.RecordBatch.from_arrays([part.column(0), *map(pa.array, flags)], ["node", *_FLAGS])
-
-    return _sets_of(nodes, documents).mapInArrow(flag, "node bigint, " + ", ".join(f"{f} bigint" for f in _FLAGS))
+    return _from_sets(nodes, documents, _flagged, ", ".join(f"{f} bigint" for f in _FLAGS))
 
 
 def _may_share(a: str, b: str, percent: int):

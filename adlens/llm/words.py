@@ -121,13 +121,13 @@ def shingles(hashes: np.ndarray, width: int) -> np.ndarray:
     return mix(out)
 
 
-def row_slices(column: pa.Array, most_bytes: int = 4 << 20) -> Iterator[tuple[int, int]]:
-    """Row ranges of at most ``most_bytes`` of text each, or of one row."""
+def row_slices(column: pa.Array, most_bytes: int = 4 << 20, most_rows: int = 1 << 30) -> Iterator[tuple[int, int]]:
+    """Row ranges of at most ``most_rows`` and ``most_bytes`` of text each, or of one row."""
     lengths = column.cast(pa.large_binary()).fill_null(b"")
     _, offsets = text_buffer(lengths)
     at = 0
     while at < len(column):
         end = int(np.searchsorted(offsets, offsets[at] + most_bytes, side="right")) - 1
-        end = max(at + 1, min(end, len(column)))
+        end = max(at + 1, min(end, at + most_rows, len(column)))
         yield at, end
         at = end

@@ -10,6 +10,7 @@ from pathlib import Path
 
 import corpus_pipeline
 import numpy as np
+import pyarrow as pa
 import pytest
 from adlens.llm import (
     contamination,
@@ -24,7 +25,7 @@ from adlens.llm import (
     token_files,
     toxicity,
 )
-from adlens.llm.words import WHITE_SPACE, WordHasher
+from adlens.llm.words import WHITE_SPACE, WordHasher, row_slices
 from adlens.session import new_run_folder, work_root
 from pyspark.sql import functions as F
 
@@ -149,6 +150,17 @@ def test_near_duplicates_equal_brute_force(documents, texts, no_documents):
     assert near_duplicates.near_duplicate_groups(no_documents).count() == 0
 
 
+def test_near_duplicates_need_one_python_worker_for_each_task(documents):
+    flags = near_duplicates._flags_of(documents.select(F.col("doc_id").alias("node")), documents.select("doc_id", "text"))
+    assert flags._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+
+
+def test_rows_are_taken_by_bytes_and_by_number():
+    column = pa.array(["ab", None, "", "abcdef", "a", "b"])
+    assert list(row_slices(column, 4)) == [(0, 3), (3, 4), (4, 6)]
+    assert list(row_slices(column, 4, 2)) == [(0, 2), (2, 3), (3, 4), (4, 6)]
+
+
 def test_contamination_equals_brute_force(spark, documents, texts, no_documents):
     items = [(1, texts[6][30:400]), (2, "One"), (3, None), (4, "never seen anywhere"), (1, texts[6][30:400])]
     words = [re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(t)) for t in texts]
